@@ -1,0 +1,31 @@
+"""Join helpers: bounded broadcasts and the ordering used for reproducible top-k results."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a join side may have to be broadcast after a runtime check. At the widths
+# used here (a few short columns) this stays well below a hundred megabytes per executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only if it has at most ``max_rows`` rows, else leave the join to Spark.
+
+    The check is a bounded count (it reads at most ``max_rows + 1`` rows and stops), so it is cheap
+    and proves the size instead of trusting an estimate. Beyond the bound, the join stays a shuffle
+    join that adaptive execution may still re-plan from runtime statistics.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def calendar_bounded(df: DataFrame) -> DataFrame:
+    """Broadcast a table with at most one row per calendar month (the global month table).
+
+    Its size is bounded by the months of the record, not by the data volume, so it is always safe
+    to ship to every executor.
+    """
+    return F.broadcast(df)
