@@ -10,8 +10,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from thermograph.operators.cleaning import after_cutoff, first_per_key, unpivot_years
+from thermograph.operators.cleaning import after_cutoff, first_per_key, merge_first_per_key, unpivot_years
 from thermograph.plans.modeling import (
     CITY_COLUMNS,
     flag_major,
@@ -94,6 +95,82 @@ def keyed_records(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(F.struct(*keys).alias("key"), F.struct(*df.columns).alias("record")).sortWithinPartitions("key")
 
 
+# The clean city table is partitioned by calendar year, so that a merge of new readings rewrites
+# only the years it touches (dynamic partition overwrite) instead of the whole table.
+CITY_CLEAN_PARTITION = "year"
+
+
+def write_city_clean(warehouse: Warehouse, rows: DataFrame, table: str = "city_clean") -> str:
+    """Replace the clean city table with ``rows`` (one per (dt, City)), partitioned by year."""
+    typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_CITY_SCHEMA.fields])
+    laid_out = by_year_ranges(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt")))
+    return warehouse.replace_table_as(laid_out, CLEAN_NAMESPACE, table, [CITY_CLEAN_PARTITION])
+
+
+def by_year_ranges(rows: DataFrame) -> DataFrame:
+    """Range-partition rows by (year, City) before a year-partitioned write.
+
+    Each task then writes a few consecutive years, so the table gets about one file per task and
+    year instead of one per task for every year, and task sizes stay balanced when some years hold
+    far more readings than others (ranges come from a sample of the data, not from the year alone).
+    """
+    return rows.repartitionByRange(CITY_CLEAN_PARTITION, "City")
+
+
+def read_city_clean(warehouse: Warehouse, table: str = "city_clean") -> DataFrame:
+    """The clean city table with its declared columns (the partition column dropped)."""
+    return _read_city_clean_partitioned(warehouse, table).select(*[f.name for f in CLEAN_CITY_SCHEMA.fields])
+
+
+def _read_city_clean_partitioned(warehouse: Warehouse, table: str) -> DataFrame:
+    schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
+
+
+def ensure_city_clean(warehouse: Warehouse, table: str = "city_clean") -> str:
+    """Create an empty clean city table if none exists yet (an existing one is left as it is)."""
+    spark = warehouse.spark
+    empty = spark.createDataFrame([], CLEAN_CITY_SCHEMA).withColumn(CITY_CLEAN_PARTITION, F.year("dt"))
+    warehouse.create_namespace(CLEAN_NAMESPACE)
+    target = warehouse.path(CLEAN_NAMESPACE, table)
+    empty.write.mode("ignore").partitionBy(CITY_CLEAN_PARTITION).parquet(target)
+    return target
+
+
+def merge_city_clean(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    city_rows: DataFrame,
+    major_city_temps: DataFrame,
+    cutoff: _dt.date | str = DEFAULT_CUTOFF,
+    table: str = "city_clean",
+) -> None:
+    """Merge new city readings into the clean city table so that it equals a full rebuild.
+
+    The batch is cleaned on its own (cutoff, NULL test, first row per (dt, City), major flag), then
+    combined with the stored rows of the years it touches by the same first-row rule: new keys are
+    inserted and a kept row is replaced when a better one arrives. The merged years are
+    checkpointed (reliable storage, lineage cut) before they replace their partitions, so the
+    write never reads the files it overwrites. Merging the same batch again changes nothing.
+    """
+    ensure_city_clean(warehouse, table)
+    batch = clean_city_df(city_rows, major_city_temps, cutoff).withColumn(CITY_CLEAN_PARTITION, F.year("dt"))
+    # The years the batch touches: a bounded set (at most one value per calendar year of the
+    # record), read from the dt column alone.
+    touched = after_cutoff(city_rows.where(F.col(TEMP).isNotNull()).select("dt"), cutoff)
+    years = [r[0] for r in touched.select(F.year("dt")).distinct().collect()]
+    if not years:
+        return
+    stored = _read_city_clean_partitioned(warehouse, table).where(F.col(CITY_CLEAN_PARTITION).isin(years))
+    merged = by_year_ranges(merge_first_per_key(stored, batch, CITY_KEY, CITY_FIRST_ROW_ORDER)).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(CITY_CLEAN_PARTITION)
+        .parquet(warehouse.path(CLEAN_NAMESPACE, table))
+    )
+
+
 def clean_city_job(
     spark: SparkSession,
     city_temps: DataFrame,
@@ -117,8 +194,8 @@ def clean_city_job(
             },
             join_path(warehouse.root, "snapshots", table),
         )
-    warehouse.write_typed_table(output, CLEAN_NAMESPACE, table, CLEAN_CITY_SCHEMA)
-    return warehouse.table(CLEAN_NAMESPACE, table)
+    write_city_clean(warehouse, output, table)
+    return read_city_clean(warehouse, table)
 
 
 def _simple_clean_job(
