@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,11 +181,21 @@ def clean_city_job(
     table: str = "city_clean",
     snapshots: bool = True,
 ) -> DataFrame:
-    """Clean the city readings, write ``table`` (replacing it) and dump the stages; return the table."""
-    modeled = model_city_df(city_temps, major_city_temps)
-    output = clean_city_df(city_temps, major_city_temps, cutoff)
-    if snapshots:
+    """Clean the city readings, write ``table`` (replacing it) and dump the stages; return the table.
+
+    Without snapshots the table is computed straight from the raw readings (one exchange on
+    (dt, City)). With snapshots the modeled rows feed four dumps and the table, so they are
+    persisted once (memory, spilling to disk; a lost executor's blocks are recomputed from the
+    scan) and the output stage is dumped from the written table instead of being recomputed.
+    """
+    if not snapshots:
+        write_city_clean(warehouse, clean_city_df(city_temps, major_city_temps, cutoff), table)
+        return read_city_clean(warehouse, table)
+    modeled = model_city_df(city_temps, major_city_temps).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         filtered = after_cutoff(modeled, cutoff)
+        write_city_clean(warehouse, first_per_key(filtered, CITY_KEY, CITY_FIRST_ROW_ORDER), table)
+        output = read_city_clean(warehouse, table)
         snapshot_stages(
             {
                 "input": modeled,
@@ -194,8 +205,9 @@ def clean_city_job(
             },
             join_path(warehouse.root, "snapshots", table),
         )
-    write_city_clean(warehouse, output, table)
-    return read_city_clean(warehouse, table)
+    finally:
+        modeled.unpersist()
+    return output
 
 
 def _simple_clean_job(
