@@ -173,3 +173,55 @@ def test_indicator_stream_neither_loses_nor_doubles_rows(spark, sf0001, scratch)
     start_indicator_long_stream(spark, landing + "/*", wh, checkpoint).awaitTermination()
     _, expected = duckdb_rows(sf0001, open(os.path.join(os.path.dirname(__file__), "..", "thermograph", "streaming", "sql", "stream_indicator_long.sql")).read())
     assert_same_bag([tuple(r) for r in read_indicator_long_tables(spark, wh).collect()], expected, "stream")
+
+
+def _indicator_csv(path, rows):
+    header = ["Country Name", "Country Code", "Indicator Name", "Indicator Code"] + [c[3:] for c in YEAR_COLUMNS]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(",".join(header) + ",\n")
+        for row in rows:
+            f.write(",".join(row) + ",\n")
+
+
+def test_indicator_etl_writes_all_tables_and_reruns_in_place(spark, scratch):
+    path = os.path.join(scratch, "ind.csv")
+    survival = ["Aland", "ALD", '"Survival to age 65, male (% of cohort)"', "SP.DYN.TO65.MA.ZS", "50.5", "0"] + [""] * 54
+    other = ["Aland", "ALD", "Other", "XX.OTHER", "1"] + [""] * 55
+    _indicator_csv(path, [survival, other])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    first = sorted((r.subject, r.dt, r.statistic) for r in jobs.indicator_etl(spark, path, wh).collect())
+    assert first == [
+        ("health", D(1960, 1, 1), 50.5), ("health", D(1961, 1, 1), 0.0),
+        ("life", D(1960, 1, 1), 50.5), ("life", D(1961, 1, 1), 0.0),
+    ]
+    again = sorted((r.subject, r.dt, r.statistic) for r in jobs.indicator_etl(spark, path, wh).collect())
+    assert again == first
+    assert wh.table("modeled", "health_wide").count() == 1
+    assert wh.table("modeled", "urban_wide").count() == 0
+
+
+def test_indicator_etl_starts_no_subject_after_a_failed_load(spark, scratch):
+    path = os.path.join(scratch, "bad.csv")
+    _indicator_csv(path, [["Aland", "ALD", "m", "SP.URB.GROW", "1"]])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    with pytest.raises(Exception):
+        jobs.indicator_etl(spark, path, wh)
+    assert not os.path.exists(os.path.join(scratch, "wh", "modeled"))
+
+
+def test_temperature_etl_reruns_to_the_same_tables(spark, sf0001, scratch):
+    raw = RawTables(spark, sf0001)
+    files = {}
+    for name in ("city_temps", "major_city_temps", "state_temps", "country_temps", "global_temps"):
+        target = os.path.join(scratch, "csv", name)
+        raw.table(name).write.options(header=True, escape='"', nullValue="").csv(target)
+        files[name] = target
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    first = sorted(tuple(r) for r in jobs.temperature_etl(spark, files, wh).collect())
+    again = sorted(tuple(r) for r in jobs.temperature_etl(spark, files, wh).collect())
+    assert first == again
+    counts = dict((r[0], r[1]) for r in first)
+    assert counts["city_clean"] == clean_city_df(raw.city_temps, raw.major_city_temps).count()
+    assert counts["city"] > counts["city_clean"]
+    report = wh.table("checks", "clean_key_checks").collect()
+    assert len(report) == 8 and all(r.holds for r in report)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.plans.joins_util import broadcast_if_bounded, calendar_bounded
+from thermograph.operators.joins import broadcast_if_bounded, broadcast_month_table
 from thermograph.plans.modeling import (
     model_city_df,
     model_country_df,
@@ -105,7 +105,7 @@ def raw_country_vs_global_max(spark: SparkSession, folder: str, n: int = PREVIEW
     """Any ``n`` country readings beside that month's global land maximum (double)."""
     raw = RawTables(spark, folder)
     l = raw.country_temps.where(F.col(TEMP).isNotNull()).alias("l")
-    r = calendar_bounded(raw.global_temps.select("dt", "LandMaxTemperature")).alias("r")
+    r = broadcast_month_table(raw.global_temps.select("dt", "LandMaxTemperature")).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -122,7 +122,7 @@ def raw_state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS)
     """Any ``n`` state readings beside that month's global land average."""
     raw = RawTables(spark, folder)
     l = raw.state_temps.where(F.col(TEMP).isNotNull()).alias("l")
-    r = calendar_bounded(raw.global_temps.select("dt", "LandAverageTemperature")).alias("r")
+    r = broadcast_month_table(raw.global_temps.select("dt", "LandAverageTemperature")).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -210,7 +210,7 @@ def country_vs_global_max(spark: SparkSession, folder: str, n: int = PREVIEW_ROW
     """Any ``n`` modeled country readings beside that month's global land maximum as a decimal."""
     raw = RawTables(spark, folder)
     l = model_country_df(raw.country_temps).alias("l")
-    r = calendar_bounded(model_global_month_df(raw.global_temps)).alias("r")
+    r = broadcast_month_table(model_global_month_df(raw.global_temps)).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -227,7 +227,7 @@ def state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) ->
     """Any ``n`` modeled state readings beside that month's global land average."""
     raw = RawTables(spark, folder)
     l = model_state_df(raw.state_temps).alias("l")
-    r = calendar_bounded(model_global_month_df(raw.global_temps)).alias("r")
+    r = broadcast_month_table(model_global_month_df(raw.global_temps)).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(

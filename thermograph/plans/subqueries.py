@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
-from thermograph.plans.joins_util import broadcast_if_bounded, calendar_bounded
+from thermograph.operators.joins import broadcast_if_bounded, broadcast_month_table
 from thermograph.plans.modeling import model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
@@ -57,7 +57,7 @@ def more_uncertain_than_state_all(state: DataFrame, global_month: DataFrame, nam
     """Per (month, state), readings more uncertain than ``named_state``'s most uncertain one."""
     highest = state.where(F.col("State") == F.lit(named_state)).agg(F.max(UNCERTAINTY)).scalar()
     s = state.where(F.col(UNCERTAINTY) > highest).alias("s")
-    g = calendar_bounded(global_month.select("dt", "LandAverageTemperature")).alias("g")
+    g = broadcast_month_table(global_month.select("dt", "LandAverageTemperature")).alias("g")
     return (
         s.join(g, F.col("s.dt") == F.col("g.dt"))
         .groupBy(F.col("s.dt").alias("Date"), F.col("s.State").alias("State"))

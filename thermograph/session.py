@@ -28,6 +28,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for very large inputs (hundreds of terabytes on a thousand executors):
+# enough initial shuffle partitions for the largest exchange (adaptive execution coalesces small
+# ones), larger scan splits, and target post-shuffle partitions of a few hundred megabytes so that
+# every task fits in executor memory without excessive spilling.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "thermograph", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)
@@ -93,6 +106,7 @@ def local_path(path: str) -> str:
 
 
 __all__ = [
+    "LARGE_CLUSTER_CONF",
     "RECOMMENDED_CONF",
     "build_session",
     "work_root",
