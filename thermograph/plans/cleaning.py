@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from thermograph.operators.cleaning import after_cutoff, first_per_key, merge_first_per_key, unpivot_years
 from thermograph.plans.modeling import (
@@ -109,13 +110,14 @@ def write_city_clean(warehouse: Warehouse, rows: DataFrame, table: str = "city_c
 
 
 def by_year_ranges(rows: DataFrame) -> DataFrame:
-    """Range-partition rows by (year, City) before a year-partitioned write.
+    """Lay rows out by year before a year-partitioned write (the ``rebalance`` hint).
 
-    Each task then writes a few consecutive years, so the table gets about one file per task and
-    year instead of one per task for every year, and task sizes stay balanced when some years hold
-    far more readings than others (ranges come from a sample of the data, not from the year alone).
+    Rows are hash-partitioned by year, then adaptive execution splits a year holding far more rows
+    than the advisory partition size into several tasks and coalesces small years together. The
+    table gets about one file per year instead of one per task for every year, no task holds an
+    oversized year, and no sampling pass over the input is needed.
     """
-    return rows.repartitionByRange(CITY_CLEAN_PARTITION, "City")
+    return rows.hint("rebalance", CITY_CLEAN_PARTITION)
 
 
 def read_city_clean(warehouse: Warehouse, table: str = "city_clean") -> DataFrame:
@@ -124,8 +126,13 @@ def read_city_clean(warehouse: Warehouse, table: str = "city_clean") -> DataFram
 
 
 def _read_city_clean_partitioned(warehouse: Warehouse, table: str) -> DataFrame:
+    """The stored clean city rows with their year; no rows when the table does not exist yet."""
     schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
+    spark = warehouse.spark
+    try:
+        return spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def ensure_city_clean(warehouse: Warehouse, table: str = "city_clean") -> str:
@@ -154,7 +161,6 @@ def merge_city_clean(
     checkpointed (reliable storage, lineage cut) before they replace their partitions, so the
     write never reads the files it overwrites. Merging the same batch again changes nothing.
     """
-    ensure_city_clean(warehouse, table)
     batch = clean_city_df(city_rows, major_city_temps, cutoff).withColumn(CITY_CLEAN_PARTITION, F.year("dt"))
     # The years the batch touches: a bounded set (at most one value per calendar year of the
     # record), read from the dt column alone.
