@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
@@ -172,3 +172,19 @@ def major_city_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
         F.min(F.abs(F.col(f"m.{TEMP}") - F.col(f"c.{TEMP}"))).alias("closest_difference"),
     )
     return summary.where(F.col("__exact") == 0).drop("__exact")
+
+
+def decade_country_ranking(
+    spark: SparkSession, folder: str, cutoff: _dt.date | str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per decade, countries ranked by their mean clean monthly temperature (1 = warmest).
+
+    Readings are first reduced to one row per (decade, country); the ranking window then sees one
+    row per country of a decade, a set bounded by the number of countries, not by data volume.
+    """
+    country = clean_country_df(RawTables(spark, folder).country_temps, cutoff)
+    per_decade = country.groupBy((F.floor(F.year("dt") / 10) * 10).cast("int").alias("decade"), "Country").agg(
+        F.avg(TEMP).alias("avg_temp"), F.count(F.lit(1)).alias("months")
+    )
+    by_warmth = Window.partitionBy("decade").orderBy(F.col("avg_temp").desc())
+    return per_decade.withColumn("rank", F.rank().over(by_warmth))

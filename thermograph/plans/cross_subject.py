@@ -25,6 +25,7 @@ from thermograph.schemas import (
     MALE_SURVIVAL_LABEL,
     POPULATION_GROWTH_CODE,
     POPULATION_LABEL,
+    SUBJECTS,
     TEMP,
     UNDERNOURISHED_CODE,
     URBAN_GROWTH_CODE,
@@ -206,3 +207,20 @@ def population_growth_vs_global_temp(spark: SparkSession, folder: str) -> DataFr
         .agg(F.avg("LandAverageTemperature").alias("avg_land_temp"), F.count(F.lit(1)).alias("months"))
     )
     return growth.join(land, "dt").select("dt", "avg_growth", "avg_land_temp", "months")
+
+
+def indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per subject, metric code and year: how many distinct countries report a value.
+
+    Shows where the yearly series are too sparse to compare across countries. A code in two
+    subjects is counted in both.
+    """
+    ind = RawTables(spark, folder).country_indicators
+    parts = [
+        subject_long_df(ind, subject).select(F.lit(subject).alias("subject"), "metricCode", "dt", "countryName")
+        for subject in SUBJECTS
+    ]
+    cells = parts[0]
+    for part in parts[1:]:
+        cells = cells.unionByName(part)
+    return cells.groupBy("subject", "metricCode", "dt").agg(F.count_distinct("countryName").alias("countries"))
