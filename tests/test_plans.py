@@ -47,3 +47,12 @@ def test_city_rows_cross_the_network_once(spark, sf0001):
     city_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(dt" in line and "City" in line]
     # One exchange of the city rows on (dt, City); the major-city keys either share it or are broadcast.
     assert 1 <= len(city_exchanges) <= 2
+
+
+def test_city_cleaning_combines_map_side_before_the_exchange(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    plan = _plan(clean_city_df(raw.city_temps, raw.major_city_temps))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(dt" in line)
+    # The partial aggregate sits below (after, in the printed tree) the exchange on (dt, City).
+    assert any("partial_min" in line for line in lines[exchange:])

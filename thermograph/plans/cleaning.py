@@ -105,11 +105,11 @@ CITY_CLEAN_PARTITION = "year"
 def write_city_clean(warehouse: Warehouse, rows: DataFrame, table: str = "city_clean") -> str:
     """Replace the clean city table with ``rows`` (one per (dt, City)), partitioned by year."""
     typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_CITY_SCHEMA.fields])
-    laid_out = by_year_ranges(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt")))
+    laid_out = rebalance_by_year(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt")))
     return warehouse.replace_table_as(laid_out, CLEAN_NAMESPACE, table, [CITY_CLEAN_PARTITION])
 
 
-def by_year_ranges(rows: DataFrame) -> DataFrame:
+def rebalance_by_year(rows: DataFrame) -> DataFrame:
     """Lay rows out by year before a year-partitioned write (the ``rebalance`` hint).
 
     Rows are hash-partitioned by year, then adaptive execution splits a year holding far more rows
@@ -169,7 +169,7 @@ def merge_city_clean(
     if not years:
         return
     stored = _read_city_clean_partitioned(warehouse, table).where(F.col(CITY_CLEAN_PARTITION).isin(years))
-    merged = by_year_ranges(merge_first_per_key(stored, batch, CITY_KEY, CITY_FIRST_ROW_ORDER)).checkpoint(eager=True)
+    merged = rebalance_by_year(merge_first_per_key(stored, batch, CITY_KEY, CITY_FIRST_ROW_ORDER)).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
