@@ -175,3 +175,12 @@ def test_cross_subject_temperature_is_the_all_time_mean(spark):
 def test_year_columns_cover_1960_to_2015():
     assert YEAR_COLUMNS[0] == "yr_1960" and YEAR_COLUMNS[-1] == "yr_2015" and len(YEAR_COLUMNS) == 56
     assert len(INDICATOR_SCHEMA) == 61 and INDICATOR_SCHEMA.fieldNames()[-1] == "empty"
+
+
+def test_order_with_copies_keeps_every_repeat_in_order(spark):
+    from thermograph.operators.ordering import order_with_copies
+
+    rows = [(3.0, "a")] * 7 + [(5.0, "b")] * 2 + [(None, "c"), (4.0, "d")]
+    df = spark.createDataFrame(rows, "t double, s string")
+    got = [tuple(r) for r in order_with_copies(df, [F.col("t").desc_nulls_last()], copies_per_chunk=3).collect()]
+    assert got == [(5.0, "b")] * 2 + [(4.0, "d")] + [(3.0, "a")] * 7 + [(None, "c")]

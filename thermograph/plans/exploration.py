@@ -2,7 +2,8 @@
 
 These read the raw tables as loaded, repeats and NULLs included. String comparisons are exact.
 Results carry a total order (the stated order, then the remaining output columns) so that a run is
-reproducible.
+reproducible; listings that keep repeated rows are sorted with :func:`order_with_copies`, so that a
+large group of identical rows does not land in one sort task.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.functions.columns import as_date
+from thermograph.operators.ordering import order_with_copies
 from thermograph.schemas import FERTILITY_CODE, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
 
@@ -38,21 +40,15 @@ def country_count(spark: SparkSession, folder: str) -> DataFrame:
 def warm_country_months(spark: SparkSession, folder: str, threshold: float = 15.0) -> DataFrame:
     """Country readings with temperature above ``threshold``, warmest first, repeats kept."""
     country = RawTables(spark, folder).country_temps
-    return (
-        country.where(F.col(TEMP) > F.lit(threshold))
-        .select("dt", "Country", TEMP)
-        .orderBy(F.col(TEMP).desc(), "dt", "Country")
-    )
+    warm = country.where(F.col(TEMP) > F.lit(threshold)).select("dt", "Country", TEMP)
+    return order_with_copies(warm, [F.col(TEMP).desc()])
 
 
 def uncertain_major_readings(spark: SparkSession, folder: str, threshold: float = 1.0) -> DataFrame:
     """Major-city readings with uncertainty above ``threshold``, most uncertain first."""
     major = RawTables(spark, folder).major_city_temps
-    return (
-        major.where(F.col(UNCERTAINTY) > F.lit(threshold))
-        .select("dt", UNCERTAINTY, "City")
-        .orderBy(F.col(UNCERTAINTY).desc(), "dt", "City")
-    )
+    uncertain = major.where(F.col(UNCERTAINTY) > F.lit(threshold)).select("dt", UNCERTAINTY, "City")
+    return order_with_copies(uncertain, [F.col(UNCERTAINTY).desc()])
 
 
 def state_mean_uncertainty(spark: SparkSession, folder: str, country: str = "Meridonia") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
 from thermograph.operators.joins import broadcast_if_bounded, broadcast_month_table
+from thermograph.operators.ordering import order_with_copies
 from thermograph.plans.modeling import model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
@@ -41,16 +42,13 @@ def least_uncertain_cities(
     lowest = city.where(F.col(TEMP).isNotNull()).agg(F.min(UNCERTAINTY)).scalar()
     l = city.where(F.col(UNCERTAINTY) == lowest).select("City", "Country", UNCERTAINTY).alias("l")
     r = broadcast_if_bounded(clean_country_df(raw.country_temps, cutoff).select("Country", UNCERTAINTY)).alias("r")
-    return (
-        l.join(r, F.col("l.Country") == F.col("r.Country"), "left")
-        .select(
-            F.col("l.City").alias("City"),
-            F.col("r.Country").alias("Country"),
-            F.col(f"l.{UNCERTAINTY}").alias("CityTempUncertainty"),
-            F.col(f"r.{UNCERTAINTY}").alias("CountryTempUncertainty"),
-        )
-        .orderBy("City", F.col("Country").asc_nulls_first(), "CityTempUncertainty", F.col("CountryTempUncertainty").asc_nulls_first())
+    pairs = l.join(r, F.col("l.Country") == F.col("r.Country"), "left").select(
+        F.col("l.City").alias("City"),
+        F.col("r.Country").alias("Country"),
+        F.col(f"l.{UNCERTAINTY}").alias("CityTempUncertainty"),
+        F.col(f"r.{UNCERTAINTY}").alias("CountryTempUncertainty"),
     )
+    return order_with_copies(pairs, ["City"])
 
 
 def more_uncertain_than_state_all(state: DataFrame, global_month: DataFrame, named_state: str) -> DataFrame:
