@@ -225,3 +225,4 @@ def test_temperature_etl_reruns_to_the_same_tables(spark, sf0001, scratch):
     assert counts["city"] > counts["city_clean"]
     report = wh.table("checks", "clean_key_checks").collect()
     assert len(report) == 8 and all(r.holds for r in report)
+    jobs.temperature_etl(spark, files, wh, enforce_clean_keys=True)
