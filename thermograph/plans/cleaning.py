@@ -127,12 +127,20 @@ def read_city_clean(warehouse: Warehouse, table: str = "city_clean") -> DataFram
 
 def _read_city_clean_partitioned(warehouse: Warehouse, table: str) -> DataFrame:
     """The stored clean city rows with their year; no rows when the table does not exist yet."""
+    stored = _stored_city_clean(warehouse, table)
+    if stored is None:
+        schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
+        return warehouse.spark.createDataFrame([], schema)
+    return stored
+
+
+def _stored_city_clean(warehouse: Warehouse, table: str) -> DataFrame | None:
+    """The stored clean city rows with their year, or None when the table does not exist yet."""
     schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
-    spark = warehouse.spark
     try:
-        return spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
+        return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def ensure_city_clean(warehouse: Warehouse, table: str = "city_clean") -> str:
@@ -159,7 +167,8 @@ def merge_city_clean(
     combined with the stored rows of the years it touches by the same first-row rule: new keys are
     inserted and a kept row is replaced when a better one arrives. The merged years are
     checkpointed (reliable storage, lineage cut) before they replace their partitions, so the
-    write never reads the files it overwrites. Merging the same batch again changes nothing.
+    write never reads the files it overwrites; a first merge into a table that does not exist yet
+    reads nothing from it and writes directly. Merging the same batch again changes nothing.
     """
     batch = clean_city_df(city_rows, major_city_temps, cutoff).withColumn(CITY_CLEAN_PARTITION, F.year("dt"))
     # The years the batch touches: a bounded set (at most one value per calendar year of the
@@ -168,8 +177,14 @@ def merge_city_clean(
     years = [r[0] for r in touched.select(F.year("dt")).distinct().collect()]
     if not years:
         return
-    stored = _read_city_clean_partitioned(warehouse, table).where(F.col(CITY_CLEAN_PARTITION).isin(years))
-    merged = rebalance_by_year(merge_first_per_key(stored, batch, CITY_KEY, CITY_FIRST_ROW_ORDER)).checkpoint(eager=True)
+    stored = _stored_city_clean(warehouse, table)
+    if stored is None:
+        # The cleaned batch already holds one row per (dt, City).
+        merged = rebalance_by_year(batch)
+    else:
+        touched_years = stored.where(F.col(CITY_CLEAN_PARTITION).isin(years))
+        merged = rebalance_by_year(merge_first_per_key(touched_years, batch, CITY_KEY, CITY_FIRST_ROW_ORDER))
+        merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
