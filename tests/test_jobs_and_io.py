@@ -226,3 +226,17 @@ def test_temperature_etl_reruns_to_the_same_tables(spark, sf0001, scratch):
     report = wh.table("checks", "clean_key_checks").collect()
     assert len(report) == 8 and all(r.holds for r in report)
     jobs.temperature_etl(spark, files, wh, enforce_clean_keys=True)
+
+
+def test_country_and_state_sample_runs_return_clean_rows(spark, sf001):
+    from thermograph.plans.cleaning import clean_country_df, clean_state_df
+
+    raw = RawTables(spark, sf001)
+    for sample, full in (
+        (jobs.sample_clean_country(spark, sf001), clean_country_df(raw.country_temps)),
+        (jobs.sample_clean_state(spark, sf001), clean_state_df(raw.state_temps)),
+    ):
+        rows = sample.collect()
+        assert len(rows) <= 20
+        available = _bag(full)
+        assert all(available[tuple(_norm(v) for v in r)] > 0 for r in rows)
