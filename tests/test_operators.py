@@ -184,3 +184,14 @@ def test_order_with_copies_keeps_every_repeat_in_order(spark):
     df = spark.createDataFrame(rows, "t double, s string")
     got = [tuple(r) for r in order_with_copies(df, [F.col("t").desc_nulls_last()], copies_per_chunk=3).collect()]
     assert got == [(5.0, "b")] * 2 + [(4.0, "d")] + [(3.0, "a")] * 7 + [(None, "c")]
+
+
+def test_first_distinct_rows_reads_past_copies(spark):
+    from thermograph.operators.sampling import first_distinct_rows
+
+    rows = [(1, "copy")] * 50 + [(2, "b"), (3, "c"), (4, "d")]
+    df = spark.createDataFrame(rows, "k int, v string").coalesce(1)
+    got = sorted(tuple(r) for r in first_distinct_rows(df, 3).collect())
+    assert len(got) == 3 and len(set(got)) == 3 and set(got) <= set(rows)
+    everything = sorted(tuple(r) for r in first_distinct_rows(df, 10).collect())
+    assert everything == [(1, "copy"), (2, "b"), (3, "c"), (4, "d")]
