@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from thermograph.session import work_root
+
 
 def first_distinct_rows(df: DataFrame, n: int) -> DataFrame:
     """Up to ``n`` distinct rows of ``df`` (all of them if it has fewer), materialized.
@@ -13,6 +15,7 @@ def first_distinct_rows(df: DataFrame, n: int) -> DataFrame:
     shuffles the whole table to drop copies. The result is checkpointed (reliable storage), so
     later actions see the same rows.
     """
+    work_root(df.sparkSession)
     take = max(n, 1) * 2
     while True:
         prefix = df.limit(take)

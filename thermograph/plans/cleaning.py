@@ -32,7 +32,7 @@ from thermograph.schemas import (
     TEMP,
     UNCERTAINTY,
 )
-from thermograph.session import fresh_folder, join_path
+from thermograph.session import fresh_folder, join_path, work_root
 from thermograph.sources.tables import RawTables
 from thermograph.sources.warehouse import Warehouse, snapshot_stages
 
@@ -182,6 +182,7 @@ def merge_city_clean(
         # The cleaned batch already holds one row per (dt, City).
         merged = rebalance_by_year(batch)
     else:
+        work_root(spark)
         touched_years = stored.where(F.col(CITY_CLEAN_PARTITION).isin(years))
         merged = rebalance_by_year(merge_first_per_key(touched_years, batch, CITY_KEY, CITY_FIRST_ROW_ORDER))
         merged = merged.checkpoint(eager=True)
