@@ -195,3 +195,23 @@ def test_first_distinct_rows_reads_past_copies(spark):
     assert len(got) == 3 and len(set(got)) == 3 and set(got) <= set(rows)
     everything = sorted(tuple(r) for r in first_distinct_rows(df, 10).collect())
     assert everything == [(1, "copy"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_order_with_copies_spreads_a_hot_copy_group_over_tasks(spark):
+    from thermograph.operators.ordering import order_with_copies
+
+    hot = spark.range(20_000).select(F.lit(1.0).alias("t"), F.lit("same").alias("s"))
+    rare = spark.createDataFrame([(2.0, "x"), (0.5, "y")], "t double, s string")
+    ordered = order_with_copies(hot.unionByName(rare), [F.col("t").desc()], copies_per_chunk=1_000)
+    # Adaptive execution would merge these few kilobytes into one partition, as it should for
+    # tiny data; switch that off to see how the sort itself splits the rows.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = ordered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(r["count"] for r in per_task) == 20_002
+    # The 20,000 identical rows are cut into 20 chunks that the range partitioner spreads out.
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 20_000
+    first = ordered.limit(3).collect()
+    assert [tuple(r) for r in first] == [(2.0, "x"), (1.0, "same"), (1.0, "same")]
