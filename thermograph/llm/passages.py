@@ -1,12 +1,12 @@
 """Repeated passages: words are removed where an earlier document already has the same long passage.
 
-Every sequence of 13 words (a window) is represented by one of the five-word sequences in it, the one
+Every sequence of 13 words (a window) is represented by one of the four-word sequences in it, the one
 with the smallest hash. Equal windows have equal representatives, neighbouring windows mostly share
 theirs. So:
 
 1. representatives found in one document only are dropped, which leaves the repeated parts;
 2. these parts are brought together by representative, as reference shards;
-3. each shard becomes a suffix automaton, and its passages are matched against it word by word: that
+3. each shard becomes a suffix automaton, and its passages are matched against it step by step: that
    gives the first document of every window;
 4. a document loses the words of windows whose first document comes before it.
 """
@@ -18,16 +18,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.llm.automaton import SuffixAutomaton
 from thermograph.llm.words import Words, runs, text_slices
 
 WINDOW_WORDS = 13
-SEED_WORDS = 5
-# Words in one automaton, about a hundred megabytes; a shard takes in whole keys until it is reached.
-SHARD_WORDS = 100_000
+SEED_WORDS = 4
+# Automata read sequences of this many words as one letter, each a step further: a window is then two
+# letters, and the repeated parts take less than half the room on their way to a shard.
+LETTER_LESS = 1
+# Letters in one automaton, about a hundred megabytes; a shard takes in whole keys until it is reached.
+SHARD_LETTERS = 100_000
 # Representatives in more documents than this are split further, by the whole window.
 COMMON = 1_000
 LAST = 2**63 - 1
@@ -55,103 +58,110 @@ def arrow(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     return pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
 
-def word_lists(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+def lists(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """``values[start : start + length]`` for each start."""
     bounds = np.concatenate(([0], np.cumsum(lengths)))
     places = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - starts, lengths)
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes[places].view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values[places].view(np.int64)))
 
 
 def seeds_of(texts: DataFrame, window: int) -> DataFrame:
-    """``seed`` and ``id`` for each representative of each text, once a text."""
+    """The representatives of all texts: ``seed``, an ``id`` that has it, and ``more`` ids from nearby rows.
+
+    Texts that are read together give one row per representative, so that a passage in very many
+    documents is few rows.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, _, words in text_slices(batch.column(1)):
                 text, _, _, seeds, _ = representatives(words, window)
-                pairs = np.unique(np.stack((seeds.view(np.int64), ids[start + text]), axis=1), axis=0) if len(text) else np.zeros((0, 2), np.int64)
-                yield arrow({"seed": pairs[:, 0], "id": pairs[:, 1]})
-
-    return texts.select("id", "text").mapInArrow(found, "seed bigint, id bigint")
-
-
-def repeated_parts(candidates: DataFrame, window: int) -> DataFrame:
-    """The parts of texts under shared representatives: ``key``, ``id``, ``hash``, ``start`` and ``words``.
-
-    ``candidates`` has the arrays ``seeds`` and ``common`` (those to be split by window).
+                if not len(text):
+                    continue
+                seeds, owners = seeds.view(np.int64), ids[start + text]
+                order = np.lexsort((owners, seeds))
+                seeds, owners = seeds[order], owners[order]
+                other = np.concatenate(([True], seeds[1:] != seeds[:-1]))
+                new = other | np.concatenate(([True], owners[1:] != owners[:-1]))
+                seeds, owners, other = seeds[new], owners[new], other[new]
+                first = np.flatnonzero(other)
+                behind = np.diff(np.append(first, len(seeds))) - 1
+                bounds = np.concatenate(([0], np.cumsum(behind))).astype(np.int32)
+                more = pa.ListArray.from_arrays(pa.array(bounds), pa.array(owners[~other]), mask=pa.array(behind == 0))
+                yield arrow({"seed": seeds[first], "id": owners[first], "more": more})
+
+    return texts.select("id", "text").mapInArrow(found, "seed bigint, id bigint, more array<bigint>")
+
+
+def repeated_parts(candidates: DataFrame, window: int, common: bool) -> DataFrame:
+    """The parts of texts under shared representatives: ``key``, ``id``, ``mark``, ``start`` and ``letters``.
+
+    ``candidates`` has the arrays ``seeds`` and ``common``. Windows under common seeds are returned
+    one by one instead, with their own hash as ``key`` and without letters, if ``common`` is set.
     """
+    chosen = "common" if common else "seeds"
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            shared, common = batch.column(3), batch.column(4)
             for begin, end, words in text_slices(batch.column(2)):
                 text, start, count, seeds, hashes = representatives(words, window)
-                owner = lambda lists: (lists.slice(begin, end - begin).flatten().to_numpy().view(np.uint64), np.repeat(np.arange(end - begin), lists.slice(begin, end - begin).value_lengths().to_numpy()))
                 tagged = lambda seed, place: seed ^ (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                here = tagged(seeds, text)
-                kept = np.isin(here, tagged(*owner(shared)))
-                split = np.isin(here, tagged(*owner(common)))[kept]
+                wanted = batch.column(3).slice(begin, end - begin)
+                owners = np.repeat(np.arange(end - begin), wanted.value_lengths().to_numpy())
+                kept = np.isin(tagged(seeds, text), tagged(wanted.flatten().to_numpy().view(np.uint64), owners))
                 text, start, count, key = text[kept], start[kept], count[kept], seeds[kept]
-                single = np.flatnonzero(split)
-                if len(single):
-                    each = np.repeat(single, count[single])
-                    offset = np.arange(len(each)) - np.repeat(np.cumsum(count[single]) - count[single], count[single])
-                    places = start[each] + offset
-                    whole = runs(hashes, window)[places]
-                    rest = ~split
-                    text, start, key = (np.concatenate(x) for x in ((text[rest], text[each]), (start[rest], places), (key[rest], whole)))
-                    count = np.concatenate((count[rest], np.ones(len(each), np.int64)))
+                if common:
+                    each = np.repeat(np.arange(len(text)), count)
+                    text, start = text[each], start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+                    key, count = runs(hashes, window)[start], np.zeros(len(each), np.int64)
+                letters, extra = (hashes, 0) if common else (runs(hashes, window - LETTER_LESS), LETTER_LESS)
                 for i in range(0, len(text), 50_000):
                     s = slice(i, i + 50_000)
-                    yield arrow(
-                        {
-                            "key": key[s].view(np.int64), "id": ids[begin + text[s]], "hash": marks[begin + text[s]],
-                            "start": (start[s] - words.first[text[s]]).astype(np.int32), "words": word_lists(hashes, start[s], count[s] + window - 1),
-                        }
-                    )
+                    owner = begin + text[s]
+                    place = (start[s] - words.first[text[s]]).astype(np.int32)
+                    columns = {"key": key[s].view(np.int64), "id": ids[owner], "mark": marks[owner], "start": place}
+                    yield arrow(columns | {"letters": lists(letters, start[s], count[s] + extra)})
 
-    columns = candidates.select("id", "hash", "text", "seeds", "common")
-    return columns.mapInArrow(found, "key bigint, id bigint, hash bigint, start int, words array<bigint>")
+    columns = candidates.where(F.size(chosen) > 0).select("id", "mark", "text", chosen)
+    return columns.mapInArrow(found, "key bigint, id bigint, mark int, start int, letters array<bigint>")
 
 
-def first_documents(parts: DataFrame, window: int) -> DataFrame:
-    """``key``, ``part`` (a hash of its words) and ``firsts``, the first document of each of its windows.
-
-    ``parts`` has distinct ``key`` and ``words`` with their ``first`` and ``last`` document.
-    """
+def matched_parts(parts: DataFrame) -> DataFrame:
+    """``id``, ``mark`` and ``at``: the places of windows that occur in an earlier document."""
 
-    def matched(shard: list[tuple[int, list[int], int, int, int]]) -> pa.RecordBatch:
+    def matched(shard: list[tuple[int, int, int, int, list[int]]]) -> pa.RecordBatch:
+        first: dict[tuple[int, ...], int] = {}
+        for _, id, _, _, letters in shard:
+            part = tuple(letters)
+            first[part] = min(id, first.get(part, id))
         automaton = SuffixAutomaton()
-        keys = [row[0] for row in shard]
-        alone = [(i == 0 or keys[i - 1] != k) and (i + 1 == len(keys) or keys[i + 1] != k) for i, k in enumerate(keys)]
-        for (_, words, first, _, _), single in zip(shard, alone):
-            if not single:
-                automaton.add(words, first)
+        for part, document in first.items():
+            automaton.add(part, document)
         automaton.finish()
+        firsts = {part: automaton.first_documents(part, 1 + LETTER_LESS) for part in first}
         rows = []
-        for (key, words, first, last, part), single in zip(shard, alone):
-            # A part without others under its key is its own and only match.
-            firsts = [first] * (len(words) - window + 1) if single else automaton.first_documents(words, window)
-            if min(firsts) < last:
-                rows.append((key, part, firsts))
-        columns = list(zip(*rows)) or [(), (), ()]
-        return arrow({"key": pa.array(columns[0], pa.int64()), "part": pa.array(columns[1], pa.int64()), "firsts": pa.array(columns[2], pa.list_(pa.int64()))})
+        for _, id, mark, start, letters in shard:
+            at = [start + i for i, document in enumerate(firsts[tuple(letters)]) if document < id]
+            if at:
+                rows.append((id, mark, at))
+        ids, marks, places = list(zip(*rows)) or ((), (), ())
+        return arrow({"id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int32()), "at": pa.array(places, pa.list_(pa.int32()))})
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size >= SHARD_WORDS and row[0] != shard[-1][0]:
+                if size >= SHARD_LETTERS and row[0] != shard[-1][0]:
                     yield matched(shard)
                     shard, size = [], 0
                 shard.append(row)
-                size += len(row[1])
+                size += len(row[4])
         if shard:
             yield matched(shard)
 
-    together = parts.select("key", "words", "first", "last", F.xxhash64("words").alias("part")).repartition("key").sortWithinPartitions("key")
-    return together.mapInArrow(found, "key bigint, part bigint, firsts array<bigint>")
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(found, "id bigint, mark int, at array<int>")
 
 
 def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id", column: str = "text") -> DataFrame:
@@ -161,17 +171,21 @@ def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id
     smaller id. Everything is judged on the texts as they come in. A null id counts as the largest.
     Null and empty texts have no words and keep an empty text.
     """
-    texts = df.select(F.coalesce(F.col(id).cast("bigint"), F.lit(LAST)).alias("id"), F.xxhash64(column).alias("hash"), F.coalesce(F.col(column), F.lit("")).alias("text"))
-    seeds = seeds_of(texts, window)
-    shared = seeds.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
-    hits = seeds.join(shared.select("seed", (F.col("n") > COMMON).alias("many")), "seed")
-    by_text = hits.groupBy("id").agg(F.collect_set("seed").alias("seeds"), F.collect_set(F.when(F.col("many"), F.col("seed"))).alias("common"))
-    parts = repeated_parts(texts.join(by_text, "id"), window)
-    distinct = parts.groupBy("key", "words").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    firsts = first_documents(distinct, window)
-    places = parts.select("key", F.xxhash64("words").alias("part"), "id", "hash", "start").join(firsts, ["key", "part"])
-    earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
-    removed = places.select("id", "hash", earlier.alias("at")).where(F.size("at") > 0).groupBy("id", "hash").agg(F.flatten(F.collect_set("at")).alias("at"))
+    texts = df.select(F.coalesce(F.col(id).cast("bigint"), F.lit(LAST)).alias("id"), F.hash(column).alias("mark"), F.coalesce(F.col(column), F.lit("")).alias("text"))
+    same = Window.partitionBy("seed")
+    last, count = F.coalesce(F.array_max("more"), F.col("id")), 1 + F.coalesce(F.array_size("more"), F.lit(0))
+    seeds = seeds_of(texts, window).select(
+        "seed", "id", "more", F.min("id").over(same).alias("low"), F.max(last).over(same).alias("high"), F.sum(count).over(same).alias("n")
+    )
+    many = F.when(F.col("n") > COMMON, F.col("seed"))
+    hits = seeds.where("low < high").select(F.when(F.col("n") <= COMMON, F.col("seed")).alias("seed"), many.alias("many"), F.explode(F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<bigint>")))).alias("id"))
+    by_text = hits.groupBy("id").agg(F.collect_list("seed").alias("seeds"), F.collect_list("many").alias("common"))
+    candidates = texts.join(by_text, "id")
+    windows = repeated_parts(candidates, window, common=True).select("key", "id", "mark", "start")
+    firsts = windows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    later = windows.join(firsts, "key").where("first < id").select("id", "mark", F.array("start").alias("at"))
+    found = matched_parts(repeated_parts(candidates, window, common=False)).union(later)
+    removed = found.groupBy("id").agg(F.collect_list(F.struct("mark", "at")).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,6 +197,7 @@ def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id
                     covered = np.zeros(len(words) + 1, np.int64)
                     if at.is_valid:
                         starts = at.values.to_numpy()
+                        starts = np.unique(starts)
                         np.add.at(covered, starts, 1)
                         np.add.at(covered, starts + window, -1)
                     stay = np.cumsum(covered)[:-1] == 0
@@ -191,6 +206,8 @@ def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id
                 n, gone, kept = zip(*out)
                 yield arrow({"id": part.column(0), "n_words": pa.array(n, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "kept": pa.array(kept, pa.string())})
 
-    told = texts.join(removed, ["id", "hash"], "left").select("id", "text", "at")
+    # Both joins of the texts are by id alone, so that Spark shuffles the texts once.
+    own = F.flatten(F.transform(F.filter("removed", lambda r: r["mark"] == F.col("mark")), lambda r: r["at"]))
+    told = texts.join(removed, "id", "left").select("id", "text", own.alias("at"))
     result = told.mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
     return result.select(F.when(F.col("id") != LAST, F.col("id")).alias(id), "n_words", "n_removed", "kept")
