@@ -100,9 +100,8 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = DISC
     seen = found.select("hash", F.explode("near").alias("n")).select("hash", "n.value", F.explode("n.terms").alias("term")).distinct()
     pairs = stored(seen.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS), "pairs")
     values = found.select("hash", F.explode("near.value").alias("value")).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    wanted = pairs.select("term").distinct()
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    terms = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(found.count()))
     told = F.log(total * F.col("both") / F.col("with_value") / F.greatest("with_term", "both"))
     known = F.log(total / F.col("with_value"))
