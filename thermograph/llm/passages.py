@@ -32,7 +32,7 @@ LETTER_LESS = 1
 # Letters in one automaton, about a hundred megabytes; a shard takes in whole keys until it is reached.
 SHARD_LETTERS = 100_000
 # Representatives in more documents than this are split further, by the whole window.
-COMMON = 1_000
+COMMON = 16
 LAST = 2**63 - 1
 
 
