@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import _norm, assert_same_bag, duckdb_rows
-from thermograph.plans import jobs
+from thermograph.plans import cleaning, jobs
 from thermograph.plans.cleaning import (
     clean_city_df,
     clean_city_job,
@@ -237,6 +238,42 @@ def test_country_and_state_sample_runs_return_clean_rows(spark, sf001):
         (jobs.sample_clean_state(spark, sf001), clean_state_df(raw.state_temps)),
     ):
         rows = sample.collect()
-        assert len(rows) <= 20
+        assert 0 < len(rows) <= 20
         available = _bag(full)
         assert all(available[tuple(_norm(v) for v in r)] > 0 for r in rows)
+
+
+def city_readings(spark, rows):
+    return spark.createDataFrame(
+        [(D(y, 1, 1), t, 0.5, c, "Aland", "1.00N", "2.00E") for y, c, t in rows],
+        "dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, Country string, Latitude string, Longitude string",
+    )
+
+
+def test_a_merge_stopped_while_replacing_years_is_completed_by_the_next(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    majors = city_readings(spark, []).limit(0)
+    cleaning.merge_city_clean(spark, warehouse, city_readings(spark, [(1990, "A", 1.0), (1991, "A", 2.0)]), majors)
+
+    def stop(wh, table, merge):
+        # The old year is emptied, and the run ends before the new one is there.
+        for path in glob.glob(f"{scratch}/*/{table}/year=1990/*.parquet"):
+            os.remove(path)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(cleaning, "_apply_merge", stop)
+        with pytest.raises(RuntimeError):
+            cleaning.merge_city_clean(spark, warehouse, city_readings(spark, [(1990, "B", 3.0)]), majors)
+    cleaning.merge_city_clean(spark, warehouse, city_readings(spark, [(1990, "B", 3.0)]), majors)
+    rows = cleaning.read_city_clean(warehouse).select("City", "AverageTemperature").collect()
+    assert sorted(map(tuple, rows)) == [("A", 1.0), ("A", 2.0), ("B", 3.0)]
+    assert spark.table(f"{cleaning.CLEAN_NAMESPACE}.city_clean").count() == 3
+
+
+def test_replacing_a_table_leaves_no_earlier_years_and_names_read_the_last_root(spark, scratch):
+    majors = city_readings(spark, []).limit(0)
+    for root, rows in ((f"{scratch}/a", [(1990, "A", 1.0), (1991, "A", 2.0)]), (f"{scratch}/a", [(1991, "A", 2.0)]), (f"{scratch}/b", [(1992, c, 2.0) for c in "ABC"])):
+        warehouse = Warehouse(spark, root)
+        cleaning.clean_city_job(spark, city_readings(spark, rows), majors, warehouse, snapshots=False)
+        assert cleaning.read_city_clean(warehouse).count() == spark.table(f"{cleaning.CLEAN_NAMESPACE}.city_clean").count() == len(rows)

@@ -1,30 +1,15 @@
-"""Join helpers: broadcasting a join side only when its size is proven small."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast after a runtime check. At the widths
-# used here (a few short columns) this stays well below a hundred megabytes per executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
-# Bound for tables with one row per calendar month (the global month table): 10,000 years.
-MONTH_TABLE_MAX_ROWS = 120_000
+def few_per_key(df: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows of each ``key`` value: all that a preview of ``n`` joined rows can need.
 
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows, else leave the join to Spark.
-
-    The check is a bounded count: each task stops reading after ``max_rows + 1`` rows, so it is
-    cheap and proves the size instead of trusting an estimate. Beyond the bound the join stays a
-    shuffle join, which adaptive execution may still re-plan from runtime statistics.
+    Each task keeps ``n`` rows per key before the exchange, so a frequent key stays small.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def broadcast_month_table(df: DataFrame) -> DataFrame:
-    """Broadcast a table with one row per calendar month, after checking that bound."""
-    return broadcast_if_bounded(df, MONTH_TABLE_MAX_ROWS)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(c) for c in df.columns]))
+    return df.withColumn("__place", place).where(F.col("__place") <= n).drop("__place")

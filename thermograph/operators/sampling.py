@@ -1,4 +1,4 @@
-"""Trial-run inputs: a few distinct rows of a table, read from a prefix of it."""
+"""Trial-run inputs: a few distinct rows of a table."""
 
 from __future__ import annotations
 
@@ -8,18 +8,9 @@ from thermograph.session import work_root
 
 
 def first_distinct_rows(df: DataFrame, n: int) -> DataFrame:
-    """Up to ``n`` distinct rows of ``df`` (all of them if it has fewer), materialized.
+    """Up to ``n`` distinct rows of ``df`` (all of them if it has fewer).
 
-    Reads a prefix of ``df`` (Spark stops scanning once the prefix is filled), growing it
-    fourfold until it holds ``n`` distinct rows or the input is exhausted, so a trial run never
-    shuffles the whole table to drop copies. The result is checkpointed (reliable storage), so
-    later actions see the same rows.
+    The result is checkpointed (reliable storage), so later actions see the same rows.
     """
     work_root(df.sparkSession)
-    take = max(n, 1) * 2
-    while True:
-        prefix = df.limit(take)
-        distinct = prefix.distinct()
-        if distinct.count() >= n or prefix.count() < take:
-            return distinct.limit(n).checkpoint(eager=True)
-        take *= 4
+    return df.distinct().limit(n).checkpoint(eager=True)

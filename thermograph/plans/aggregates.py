@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from thermograph.functions.columns import as_date
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
-from thermograph.operators.joins import broadcast_month_table
 from thermograph.plans.modeling import model_country_df, model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
@@ -25,7 +24,7 @@ def state_global_max(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> Dat
     """Per (month, state): max state temperature beside the global land average; first ``k`` by date, state."""
     raw = RawTables(spark, folder)
     s = model_state_df(raw.state_temps).alias("s")
-    g = broadcast_month_table(model_global_month_df(raw.global_temps).select("dt", "LandAverageTemperature")).alias("g")
+    g = model_global_month_df(raw.global_temps).select("dt", "LandAverageTemperature").alias("g")
     return (
         s.join(g, F.col("s.dt") == F.col("g.dt"))
         .groupBy(F.col("s.dt").alias("Date"), F.col("s.State").alias("State"))

@@ -32,7 +32,7 @@ from thermograph.schemas import (
     TEMP,
     UNCERTAINTY,
 )
-from thermograph.session import fresh_folder, join_path, work_root
+from thermograph.session import fresh_folder, join_path, run_id
 from thermograph.sources.tables import RawTables
 from thermograph.sources.warehouse import Warehouse, snapshot_stages
 
@@ -105,6 +105,8 @@ CITY_CLEAN_PARTITION = "year"
 def write_city_clean(warehouse: Warehouse, rows: DataFrame, table: str = "city_clean") -> str:
     """Replace the clean city table with ``rows`` (one per (dt, City)), partitioned by year."""
     typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_CITY_SCHEMA.fields])
+    for merge in _waiting_merges(warehouse, table):  # the new contents supersede them
+        _mark_applied(warehouse, table, merge)
     laid_out = rebalance_by_year(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt")))
     return warehouse.replace_table_as(laid_out, CLEAN_NAMESPACE, table, [CITY_CLEAN_PARTITION])
 
@@ -139,10 +141,46 @@ def _stored_city_clean(warehouse: Warehouse, table: str) -> DataFrame | None:
     schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
     try:
         return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _merges(warehouse: Warehouse, table: str):
+    """The file system and the folder in which merges of the table wait until they are in place."""
+    path = warehouse.spark._jvm.org.apache.hadoop.fs.Path(warehouse.path(CLEAN_NAMESPACE, f"_{table}_merges"))
+    return path.getFileSystem(warehouse.spark._jsc.hadoopConfiguration()), path
+
+
+def _waiting_merges(warehouse: Warehouse, table: str) -> list:
+    """Merges that were written in full but may not have reached the table, because their run stopped."""
+    files, folder = _merges(warehouse, table)
+    found = [status.getPath() for status in files.listStatus(folder)] if files.exists(folder) else []
+    has = lambda path, name: files.exists(warehouse.spark._jvm.org.apache.hadoop.fs.Path(path, name))
+    return sorted((p for p in found if has(p, "_SUCCESS") and not has(p, "_APPLIED")), key=lambda p: p.getName())
+
+
+def _mark_applied(warehouse: Warehouse, table: str, merge) -> None:
+    files, _ = _merges(warehouse, table)
+    files.create(warehouse.spark._jvm.org.apache.hadoop.fs.Path(merge, "_APPLIED"), True).close()
+
+
+def _apply_merge(warehouse: Warehouse, table: str, merge: str) -> None:
+    """Put the merged years in the place of the table's."""
+    rows = warehouse.spark.read.parquet(merge)
+    target = warehouse.path(CLEAN_NAMESPACE, table)
+    laid_out = rebalance_by_year(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    laid_out.partitionBy(CITY_CLEAN_PARTITION).parquet(target)
+
+
+def finish_merges(warehouse: Warehouse, table: str = "city_clean") -> None:
+    """Complete merges whose run stopped while it replaced the table's years."""
+    for merge in _waiting_merges(warehouse, table):
+        _apply_merge(warehouse, table, merge.toString())
+        _mark_applied(warehouse, table, merge)
+
+
 def ensure_city_clean(warehouse: Warehouse, table: str = "city_clean") -> str:
     """Create an empty clean city table if none exists yet (an existing one is left as it is)."""
     spark = warehouse.spark
@@ -165,11 +203,13 @@ def merge_city_clean(
 
     The batch is cleaned on its own (cutoff, NULL test, first row per (dt, City), major flag), then
     combined with the stored rows of the years it touches by the same first-row rule: new keys are
-    inserted and a kept row is replaced when a better one arrives. The merged years are
-    checkpointed (reliable storage, lineage cut) before they replace their partitions, so the
-    write never reads the files it overwrites; a first merge into a table that does not exist yet
-    reads nothing from it and writes directly. Merging the same batch again changes nothing.
+    inserted and a kept row is replaced when a better one arrives. Merging the same batch again
+    changes nothing.
+
+    The merged years are first written in full beside the table and only then replace its own. A
+    run that stops in between loses nothing: the next merge puts them in place before it begins.
     """
+    finish_merges(warehouse, table)
     batch = clean_city_df(city_rows, major_city_temps, cutoff).withColumn(CITY_CLEAN_PARTITION, F.year("dt"))
     # The years the batch touches: a bounded set (at most one value per calendar year of the
     # record), read from the dt column alone.
@@ -178,20 +218,17 @@ def merge_city_clean(
     if not years:
         return
     stored = _stored_city_clean(warehouse, table)
-    if stored is None:
-        # The cleaned batch already holds one row per (dt, City).
-        merged = rebalance_by_year(batch)
-    else:
-        work_root(spark)
+    merged = batch  # it already holds one row per (dt, City)
+    if stored is not None:
         touched_years = stored.where(F.col(CITY_CLEAN_PARTITION).isin(years))
-        merged = rebalance_by_year(merge_first_per_key(touched_years, batch, CITY_KEY, CITY_FIRST_ROW_ORDER))
-        merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(CITY_CLEAN_PARTITION)
-        .parquet(warehouse.path(CLEAN_NAMESPACE, table))
-    )
+        merged = merge_first_per_key(touched_years, batch, CITY_KEY, CITY_FIRST_ROW_ORDER)
+    files, folder = _merges(warehouse, table)
+    merge = spark._jvm.org.apache.hadoop.fs.Path(folder, run_id())
+    merged.write.parquet(merge.toString())
+    _apply_merge(warehouse, table, merge.toString())
+    files.delete(merge, True)  # made above, and now part of the table
+    warehouse.create_namespace(CLEAN_NAMESPACE)
+    warehouse.register(CLEAN_NAMESPACE, table, partitioned=True)
 
 
 def clean_city_job(

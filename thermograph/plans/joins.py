@@ -1,8 +1,7 @@
 """Join questions over the raw and modeled tables.
 
-Previews ("any 12") keep a bare limit: with the bounded side broadcast, Spark streams the large side
-and stops as soon as 12 rows exist, instead of computing a join that may multiply rows by orders
-of magnitude. Top-12 questions are planned as a per-partition top-k (``TakeOrderedAndProject``)
+Previews ("any 12") of joins that multiply rows keep at most 12 rows per key of the smaller side, which
+is all that 12 joined rows can need; Spark chooses the join. Top-12 questions are planned as a per-partition top-k (``TakeOrderedAndProject``)
 and carry a total order so ties are resolved the same way on every run.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.operators.joins import broadcast_if_bounded, broadcast_month_table
+from thermograph.operators.joins import few_per_key
 from thermograph.plans.modeling import (
     model_city_df,
     model_country_df,
@@ -29,7 +28,7 @@ def raw_state_country_by_date(spark: SparkSession, folder: str, n: int = PREVIEW
     """Any ``n`` pairs of a state reading and a country reading of the same month (any country)."""
     raw = RawTables(spark, folder)
     s = raw.state_temps.alias("s")
-    c = broadcast_if_bounded(raw.country_temps.where(F.col(TEMP).isNotNull()).select("dt", TEMP)).alias("c")
+    c = few_per_key(raw.country_temps.where(F.col(TEMP).isNotNull()).select("dt", TEMP), "dt", n).alias("c")
     return (
         s.join(c, F.col("s.dt") == F.col("c.dt"))
         .select(
@@ -46,7 +45,7 @@ def raw_city_country_uncertainty(spark: SparkSession, folder: str, n: int = PREV
     """Any ``n`` low-uncertainty city readings beside any reading of their country (left join)."""
     raw = RawTables(spark, folder)
     l = raw.city_temps.where(F.col(UNCERTAINTY) < 1).select("City", "Country", UNCERTAINTY).alias("l")
-    r = broadcast_if_bounded(raw.country_temps.select("Country", UNCERTAINTY)).alias("r")
+    r = few_per_key(raw.country_temps.select("Country", UNCERTAINTY), "Country", n).alias("r")
     return (
         l.join(r, F.col("l.Country") == F.col("r.Country"), "left")
         .select(
@@ -105,7 +104,7 @@ def raw_country_vs_global_max(spark: SparkSession, folder: str, n: int = PREVIEW
     """Any ``n`` country readings beside that month's global land maximum (double)."""
     raw = RawTables(spark, folder)
     l = raw.country_temps.where(F.col(TEMP).isNotNull()).alias("l")
-    r = broadcast_month_table(raw.global_temps.select("dt", "LandMaxTemperature")).alias("r")
+    r = raw.global_temps.select("dt", "LandMaxTemperature").alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -122,7 +121,7 @@ def raw_state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS)
     """Any ``n`` state readings beside that month's global land average."""
     raw = RawTables(spark, folder)
     l = raw.state_temps.where(F.col(TEMP).isNotNull()).alias("l")
-    r = broadcast_month_table(raw.global_temps.select("dt", "LandAverageTemperature")).alias("r")
+    r = raw.global_temps.select("dt", "LandAverageTemperature").alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -210,7 +209,7 @@ def country_vs_global_max(spark: SparkSession, folder: str, n: int = PREVIEW_ROW
     """Any ``n`` modeled country readings beside that month's global land maximum as a decimal."""
     raw = RawTables(spark, folder)
     l = model_country_df(raw.country_temps).alias("l")
-    r = broadcast_month_table(model_global_month_df(raw.global_temps)).alias("r")
+    r = model_global_month_df(raw.global_temps).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(
@@ -227,7 +226,7 @@ def state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) ->
     """Any ``n`` modeled state readings beside that month's global land average."""
     raw = RawTables(spark, folder)
     l = model_state_df(raw.state_temps).alias("l")
-    r = broadcast_month_table(model_global_month_df(raw.global_temps)).alias("r")
+    r = model_global_month_df(raw.global_temps).alias("r")
     return (
         l.join(r, F.col("l.dt") == F.col("r.dt"))
         .select(

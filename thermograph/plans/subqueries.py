@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
-from thermograph.operators.joins import broadcast_if_bounded, broadcast_month_table
 from thermograph.operators.ordering import order_with_copies
 from thermograph.plans.modeling import model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
@@ -35,13 +34,13 @@ def least_uncertain_cities(
     """Clean city readings with the lowest uncertainty of all, beside every clean reading of their country.
 
     The join is on Country only, so each chosen city row meets every month of its country; only the
-    few rows at the minimum take part, and the country side is broadcast when its size is bounded.
+    few rows at the minimum take part.
     """
     raw = RawTables(spark, folder)
     city = clean_city_df(raw.city_temps, raw.major_city_temps, cutoff)
     lowest = city.where(F.col(TEMP).isNotNull()).agg(F.min(UNCERTAINTY)).scalar()
     l = city.where(F.col(UNCERTAINTY) == lowest).select("City", "Country", UNCERTAINTY).alias("l")
-    r = broadcast_if_bounded(clean_country_df(raw.country_temps, cutoff).select("Country", UNCERTAINTY)).alias("r")
+    r = clean_country_df(raw.country_temps, cutoff).select("Country", UNCERTAINTY).alias("r")
     pairs = l.join(r, F.col("l.Country") == F.col("r.Country"), "left").select(
         F.col("l.City").alias("City"),
         F.col("r.Country").alias("Country"),
@@ -55,7 +54,7 @@ def more_uncertain_than_state_all(state: DataFrame, global_month: DataFrame, nam
     """Per (month, state), readings more uncertain than ``named_state``'s most uncertain one."""
     highest = state.where(F.col("State") == F.lit(named_state)).agg(F.max(UNCERTAINTY)).scalar()
     s = state.where(F.col(UNCERTAINTY) > highest).alias("s")
-    g = broadcast_month_table(global_month.select("dt", "LandAverageTemperature")).alias("g")
+    g = global_month.select("dt", "LandAverageTemperature").alias("g")
     return (
         s.join(g, F.col("s.dt") == F.col("g.dt"))
         .groupBy(F.col("s.dt").alias("Date"), F.col("s.State").alias("State"))

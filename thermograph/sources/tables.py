@@ -39,3 +39,8 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
+
+
+def exact_glob(path: str) -> str:
+    """A pattern that only ``path`` matches: file streams take a folder or a pattern, not a single file."""
+    return f"{path[:-1]}[{path[-1]}]"

@@ -44,19 +44,24 @@ class Warehouse:
     def _write(self, df: DataFrame, namespace: str, table: str, mode: str, partition_by=None) -> str:
         self.create_namespace(namespace)
         target = self.path(namespace, table)
-        writer = df.write.mode(mode).format("parquet")
+        # Static: a replaced table keeps none of its earlier partitions, whatever the session's setting.
+        writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
-        self._register(namespace, table, target)
+        self.register(namespace, table, bool(partition_by))
         return target
 
-    def _register(self, namespace: str, table: str, target: str) -> None:
+    def register(self, namespace: str, table: str, partitioned: bool = False) -> None:
+        """Point the table's catalog name at its files in this warehouse, with all their partitions.
+
+        The catalog entry is made anew; the files belong to the folder and stay as they are.
+        """
         qualified = f"`{namespace}`.`{table}`"
-        if self.spark.catalog.tableExists(f"{namespace}.{table}"):
-            self.spark.catalog.refreshTable(f"{namespace}.{table}")
-        else:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{target}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(namespace, table)}'")
+        if partitioned:
+            self.spark.catalog.recoverPartitions(f"{namespace}.{table}")
 
     def create_table_as(self, df: DataFrame, namespace: str, table: str, partition_by=None) -> str:
         """Write ``df`` as a new table; fail if the table already exists."""

@@ -16,7 +16,7 @@ from thermograph.operators.cleaning import unpivot_years
 from thermograph.plans.modeling import subject_wide_df
 from thermograph.schemas import INDICATOR_SCHEMA, LONG_SCHEMA, SUBJECTS
 from thermograph.session import fresh_folder, join_path
-from thermograph.sources.tables import table_path
+from thermograph.sources.tables import exact_glob, table_path
 from thermograph.sources.warehouse import Warehouse
 
 STREAM_NAMESPACE = "clean"
@@ -77,7 +77,7 @@ def stream_indicator_long(spark: SparkSession, folder: str) -> DataFrame:
     """Run the unpivot stream over the indicator rows of ``folder`` until caught up; return all long rows."""
     warehouse = Warehouse(spark, fresh_folder(spark, "stream_indicator_long"))
     query = start_indicator_long_stream(
-        spark, table_path(folder, "country_indicators") + "*", warehouse, join_path(warehouse.root, "_stream_checkpoint")
+        spark, exact_glob(table_path(folder, "country_indicators")), warehouse, join_path(warehouse.root, "_stream_checkpoint")
     )
     query.awaitTermination()
     return read_indicator_long_tables(spark, warehouse)
