@@ -181,11 +181,14 @@ def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id
     hits = seeds.where("low < high").select(F.when(F.col("n") <= COMMON, F.col("seed")).alias("seed"), many.alias("many"), F.explode(F.concat(F.array("id"), F.coalesce("more", F.array().cast("array<bigint>")))).alias("id"))
     by_text = hits.groupBy("id").agg(F.collect_list("seed").alias("seeds"), F.collect_list("many").alias("common"))
     candidates = texts.join(by_text, "id")
+    # A place and its text's mark in one number, which is half as much to shuffle.
+    placed = lambda start: F.shiftleft(F.col("mark").cast("bigint"), 32) + start
     windows = repeated_parts(candidates, window, common=True).select("key", "id", "mark", "start")
     firsts = windows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = windows.join(firsts, "key").where("first < id").select("id", "mark", F.array("start").alias("at"))
-    found = matched_parts(repeated_parts(candidates, window, common=False)).union(later)
-    removed = found.groupBy("id").agg(F.collect_list(F.struct("mark", "at")).alias("removed"))
+    later = windows.join(firsts, "key").where("first < id").select("id", F.array(placed(F.col("start"))).alias("at"))
+    matched = matched_parts(repeated_parts(candidates, window, common=False))
+    found = matched.select("id", F.transform("at", placed).alias("at")).union(later)
+    removed = found.groupBy("id").agg(F.flatten(F.collect_list("at")).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,7 +210,7 @@ def without_repeats(df: DataFrame, window: int = WINDOW_WORDS, id: str = "doc_id
                 yield arrow({"id": part.column(0), "n_words": pa.array(n, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "kept": pa.array(kept, pa.string())})
 
     # Both joins of the texts are by id alone, so that Spark shuffles the texts once.
-    own = F.flatten(F.transform(F.filter("removed", lambda r: r["mark"] == F.col("mark")), lambda r: r["at"]))
+    own = F.transform(F.filter("removed", lambda r: F.shiftright(r, 32) == F.col("mark")), lambda r: r.bitwiseAND(F.lit(2**32 - 1)))
     told = texts.join(removed, "id", "left").select("id", "text", own.alias("at"))
     result = told.mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept string")
     return result.select(F.when(F.col("id") != LAST, F.col("id")).alias(id), "n_words", "n_removed", "kept")
