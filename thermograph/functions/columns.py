@@ -59,3 +59,8 @@ def ordered_struct(order: Sequence[str], nullable: Iterable[str] = (), rest: Seq
             fields.append(F.col(name).isNull().alias(f"__null_{name}"))
         fields.append(F.col(name).alias(name))
     return F.struct(*fields)
+
+
+def correlation(left: str, right: str) -> Column:
+    """Pearson correlation as an aggregate; NULL where either side is constant, for which ``corr`` fails in ANSI mode."""
+    return F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,39 +242,44 @@ def clean_city_job(
     """Clean the city readings, write ``table`` (replacing it) and dump the stages; return the table.
 
     Without snapshots the table is computed straight from the raw readings (one exchange on
-    (dt, City)). With snapshots the modeled rows feed four dumps and the table, so they are
-    persisted once (memory, spilling to disk; a lost executor's blocks are recomputed from the
-    scan) and the output stage is dumped from the written table instead of being recomputed.
+    (dt, City)). With snapshots the modeled rows feed several outputs, so they are written once to
+    the shared working folder, and the output stage is dumped from the written table.
     """
     if not snapshots:
         write_city_clean(warehouse, clean_city_df(city_temps, major_city_temps, cutoff), table)
         return read_city_clean(warehouse, table)
-    modeled = model_city_df(city_temps, major_city_temps).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        filtered = after_cutoff(modeled, cutoff)
-        write_city_clean(warehouse, first_per_key(filtered, CITY_KEY, CITY_FIRST_ROW_ORDER), table)
-        output = read_city_clean(warehouse, table)
-        snapshot_stages(
-            {
-                "input": modeled,
-                "filtered": filtered,
-                "grouped": keyed_records(filtered, CITY_KEY),
-                "output": output,
-            },
-            join_path(warehouse.root, "snapshots", table),
-        )
-    finally:
-        modeled.unpersist()
+    modeled = written_once(model_city_df(city_temps, major_city_temps), table)
+    filtered = after_cutoff(modeled, cutoff)
+    write_city_clean(warehouse, first_per_key(filtered, CITY_KEY, CITY_FIRST_ROW_ORDER), table)
+    output = read_city_clean(warehouse, table)
+    stages = {"input": modeled, "filtered": filtered, "grouped": keyed_records(filtered, CITY_KEY), "output": output}
+    snapshot_stages(stages, join_path(warehouse.root, "snapshots", table))
     return output
 
 
-def _simple_clean_job(
-    modeled: DataFrame, cleaned: DataFrame, warehouse: Warehouse, table: str, schema, snapshots: bool
-) -> DataFrame:
-    if snapshots:
-        snapshot_stages({"input": modeled, "output": cleaned}, join_path(warehouse.root, "snapshots", table))
-    warehouse.write_typed_table(cleaned, CLEAN_NAMESPACE, table, schema)
-    return warehouse.table(CLEAN_NAMESPACE, table)
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared working folder and read back, so several outputs don't recompute it."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _simple_clean_job(modeled: DataFrame, warehouse: Warehouse, cutoff: _dt.date | str, table: str, schema) -> DataFrame:
+    modeled = written_once(modeled, table)
+    warehouse.write_typed_table(after_cutoff(modeled, cutoff), CLEAN_NAMESPACE, table, schema)
+    output = warehouse.table(CLEAN_NAMESPACE, table)
+    snapshot_stages({"input": modeled, "output": output}, join_path(warehouse.root, "snapshots", table))
+    return output
+
+
+def clean_country_job(country_temps: DataFrame, warehouse: Warehouse, cutoff: _dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Clean the country readings, write ``country_clean`` (replacing it) and dump the stages; return the table."""
+    return _simple_clean_job(model_country_df(country_temps), warehouse, cutoff, "country_clean", COUNTRY_SCHEMA)
+
+
+def clean_state_job(state_temps: DataFrame, warehouse: Warehouse, cutoff: _dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Clean the state readings, write ``state_clean`` (replacing it) and dump the stages; return the table."""
+    return _simple_clean_job(model_state_df(state_temps), warehouse, cutoff, "state_clean", STATE_SCHEMA)
 
 
 def clean_city(spark: SparkSession, folder: str, cutoff: _dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
@@ -287,20 +291,12 @@ def clean_city(spark: SparkSession, folder: str, cutoff: _dt.date | str = DEFAUL
 
 def clean_country(spark: SparkSession, folder: str, cutoff: _dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
     """Drop country readings on or before ``cutoff``; write country_clean."""
-    raw = RawTables(spark, folder)
-    wh = _workspace(spark, None, "clean_country")
-    modeled = model_country_df(raw.country_temps)
-    return _simple_clean_job(
-        modeled, after_cutoff(modeled, cutoff), wh, "country_clean", COUNTRY_SCHEMA, True
-    )
+    return clean_country_job(RawTables(spark, folder).country_temps, _workspace(spark, None, "clean_country"), cutoff)
 
 
 def clean_state(spark: SparkSession, folder: str, cutoff: _dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
     """Drop state readings on or before ``cutoff``; write state_clean."""
-    raw = RawTables(spark, folder)
-    wh = _workspace(spark, None, "clean_state")
-    modeled = model_state_df(raw.state_temps)
-    return _simple_clean_job(modeled, after_cutoff(modeled, cutoff), wh, "state_clean", STATE_SCHEMA, True)
+    return clean_state_job(RawTables(spark, folder).state_temps, _workspace(spark, None, "clean_state"), cutoff)
 
 
 def subject_long_job(country_indicators: DataFrame, subject: str, warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
-from thermograph.plans.modeling import model_city_df, model_global_month_df
+from thermograph.plans.modeling import city_readings_df, model_global_month_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
 
@@ -71,7 +71,7 @@ def city_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     ``countries`` of 1 means corrections of one place; more means namesakes in other countries.
     """
     raw = RawTables(spark, folder)
-    city = model_city_df(raw.city_temps, raw.major_city_temps)
+    city = city_readings_df(raw.city_temps)
     per_country = city.groupBy("dt", "City", "Country").agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_country.groupBy("dt", "City")

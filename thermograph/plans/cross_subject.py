@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.functions.columns import correlation
 from thermograph.operators.cleaning import unpivot_years
 from thermograph.plans.cleaning import clean_country_df, subject_long_df
 from thermograph.plans.modeling import model_global_month_df
@@ -185,7 +186,7 @@ def urban_growth_vs_mortality(
     )
     stats = yearly.groupBy("countryName").agg(
         F.count(F.lit(1)).alias("years"),
-        F.corr("u", "d").alias("__r"),
+        correlation("u", "d").alias("__r"),
         F.var_pop("u").alias("__vu"),
         F.var_pop("d").alias("__vd"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermograph.operators.joins import few_per_key
 from thermograph.plans.modeling import (
-    model_city_df,
+    city_readings_df,
     model_country_df,
     model_global_month_df,
     model_state_df,
@@ -154,7 +154,7 @@ def state_vs_country(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) ->
 def city_country_low_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` modeled city readings with uncertainty below 1 beside their country's same-month reading."""
     raw = RawTables(spark, folder)
-    l = model_city_df(raw.city_temps, raw.major_city_temps).where(F.col(UNCERTAINTY) < 1).alias("l")
+    l = city_readings_df(raw.city_temps).where(F.col(UNCERTAINTY) < 1).alias("l")
     r = model_country_df(raw.country_temps).alias("r")
     return (
         l.join(r, (F.col("l.Country") == F.col("r.Country")) & (F.col("l.dt") == F.col("r.dt")), "left")
@@ -171,7 +171,7 @@ def city_country_low_uncertainty(spark: SparkSession, folder: str, n: int = PREV
 def hottest_cities(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> DataFrame:
     """The ``k`` hottest modeled city readings that have their country's reading for that month."""
     raw = RawTables(spark, folder)
-    l = model_city_df(raw.city_temps, raw.major_city_temps).alias("l")
+    l = city_readings_df(raw.city_temps).alias("l")
     r = model_country_df(raw.country_temps).alias("r")
     return (
         l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
@@ -191,7 +191,7 @@ def city_country_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_
     """Any ``n`` pairs of a modeled country reading and a city reading of that country and month."""
     raw = RawTables(spark, folder)
     l = model_country_df(raw.country_temps).alias("l")
-    r = model_city_df(raw.city_temps, raw.major_city_temps).alias("r")
+    r = city_readings_df(raw.city_temps).alias("r")
     return (
         l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
         .select(

@@ -66,13 +66,17 @@ def flag_major(city_rows: DataFrame, major_city_temps: DataFrame) -> DataFrame:
     return city_rows.join(keys, ["dt", "City"], "left").select(*CITY_COLUMNS, "major_city")
 
 
+def city_readings_df(city_temps: DataFrame) -> DataFrame:
+    """City readings with a temperature, exact repeats once: the modeled city table without its flag."""
+    return city_temps.where(F.col(TEMP).isNotNull()).select(*CITY_COLUMNS).distinct()
+
+
 def model_city_df(city_temps: DataFrame, major_city_temps: DataFrame) -> DataFrame:
     """City readings with a temperature, flagged as major, exact repeats once.
 
-    The flag join runs first and the distinct after it: both group on columns that include
-    (dt, City), so the city table crosses the network once.
+    Repeats are removed map-side before the flag is joined, so many copies of a row never meet in one task.
     """
-    return flag_major(city_temps.where(F.col(TEMP).isNotNull()), major_city_temps).distinct()
+    return flag_major(city_readings_df(city_temps), major_city_temps)
 
 
 def subject_wide_df(country_indicators: DataFrame, subject: str) -> DataFrame:
