@@ -118,6 +118,18 @@ def test_fingerprints_and_groups(spark, docs, texts, none):
     assert simhash.representatives(docs).where("doc_id in (0, 20, 23, 24, 25)").count() == 2
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    different = [made_up(2, 200 + i) for i in range(6)]
+    rows = [(None, t, "s", None) for t in different[:3]] + [(7, t, "s", None) for t in different[3:5]] + [(8, different[5], "s", None)]
+    copies = [(None, different[0], "s", None), (None, different[5], "s", None), (9, different[3], "s", None)]
+    frame = spark.createDataFrame(rows + copies, SCHEMA)
+    kept = [(r.doc_id, r.text) for r in simhash.representatives(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(i, t) for i, t, *_ in rows], key=str)
+    bench = spark.createDataFrame([(1, different[0])], "item_id bigint, text string")
+    left = {r.text for r in contamination.without_leaks(frame, bench).collect()}
+    assert left == set(different[1:])
+
+
 @pytest.mark.parametrize("block", [2_048, 8])
 def test_close_fingerprints_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)

@@ -162,7 +162,8 @@ def leaks(
     return best.select(F.col("id").alias(id), F.col("item").alias(item), "coverage", "n_tiles")
 
 
-def without_leaks(df: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, id: str = "doc_id", column: str = "text") -> DataFrame:
-    """The rows of ``df`` that leak no benchmark item."""
-    found = leaks(df, benchmark, coverage, id, column).select(F.col(id).alias("_leaking")).distinct()
-    return df.join(found, df[id].eqNullSafe(found["_leaking"]), "left_anti")
+def without_leaks(df: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, column: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text leaks no benchmark item, whatever ids they have."""
+    hashed = df.withColumn("_hash", F.xxhash64(column))
+    found = leaks(hashed, benchmark, coverage, "_hash", column).select("_hash").distinct()
+    return hashed.join(found, "_hash", "left_anti").select(df.columns)

@@ -168,6 +168,16 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield left
 
 
+def grouped(printed: DataFrame, distance: int, id: str) -> DataFrame:
+    """``fingerprint``, its ``component`` and the component's smallest id, for each fingerprint in ``printed``."""
+    classes = printed.groupBy("fingerprint").agg(F.min(id).alias("_first"))
+    links = close_links(classes, distance)
+    found = components(links).select(F.col("node").alias("fingerprint"), "component")
+    members = classes.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = members.groupBy("component").agg(F.min("_first").alias("component_id"))
+    return members.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
 def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, id: str = "doc_id", column: str = "text") -> DataFrame:
     """One row per row of ``df``: ``id``, ``fingerprint`` and ``component_id``.
 
@@ -176,21 +186,21 @@ def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3, id: str
     stay repeated; a null id counts only where a component has no other.
     """
     printed = stored(with_fingerprints(df.select(F.col(id), F.col(column).alias("text")), shingle, "text").drop("text"), "fingerprints")
-    classes = printed.groupBy("fingerprint").agg(F.min(id).alias("_first"))
-    links = close_links(classes, distance)
-    found = components(links).select(F.col("node").alias("fingerprint"), "component")
-    members = classes.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("_first").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
-    return printed.join(named, "fingerprint").select(id, "fingerprint", "component_id")
+    return printed.join(grouped(printed, distance, id), "fingerprint").select(id, "fingerprint", "component_id")
 
 
 def representatives(df: DataFrame, shingle: int = 3, distance: int = 3, id: str = "doc_id", column: str = "text") -> DataFrame:
     """The rows of ``df`` that stay when one document of each group of near-duplicates is kept.
 
-    The document with the smallest id stays. Of rows that repeat that id, one stays.
+    The document with the smallest id stays, one without an id only where no other has one. Ids may
+    be missing or shared by different texts: each group keeps one row all the same. Which of several
+    rows with the same id and text stays is left open.
     """
-    found = near_duplicates(df, shingle, distance, id, column)
-    kept = found.where(F.col(id).eqNullSafe(F.col("component_id"))).select(F.col(id).alias("_kept")).distinct()
-    left = df.join(kept, df[id].eqNullSafe(kept["_kept"]), "left_semi")
-    return left.dropDuplicates([id])
+    narrow = df.select(F.col(id).alias("id"), F.xxhash64(column).alias("hash"), F.col(column).alias("text"))
+    printed = stored(with_fingerprints(narrow, shingle, "text").drop("text"), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")).alias("first")
+    kept = printed.join(grouped(printed, distance, "id"), "fingerprint").groupBy("component").agg(first)
+    kept = kept.select(F.col("first.id").alias("_kept"), F.col("first.hash").alias("_kept_hash"))
+    hashed = df.withColumn("_hash", F.xxhash64(column))
+    left = hashed.join(kept, F.col(id).eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_kept_hash")), "left_semi")
+    return left.dropDuplicates([id, "_hash"]).drop("_hash")
