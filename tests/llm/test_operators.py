@@ -160,6 +160,15 @@ def test_shards_are_even_and_keep_equal_texts(spark, docs, none):
     assert sorted(Counter(r.shard for r in sharding.balanced_shards(same, 4).collect()).values()) == [2, 2, 3, 3]
 
 
+def test_a_copy_of_a_repetitive_item_is_found(spark):
+    refrain = " ".join(["row row row your boat"] * 20)
+    verses = " ".join(f"{refrain[:110]} {made_up(1, 300 + i, 4)}" for i in range(3))
+    bench = spark.createDataFrame([(1, refrain), (2, verses)], "item_id bigint, text string")
+    rows = [(1, f"so they sang {refrain}", None, None), (2, verses, None, None), (3, "row your own boat", None, None)]
+    found = {(r.doc_id, r.item_id) for r in contamination.leaks(spark.createDataFrame(rows, SCHEMA), bench).collect()}
+    assert {(1, 1), (2, 2)} <= found and 3 not in {d for d, _ in found}
+
+
 def test_reordered_benchmark_passages_are_found(spark, docs):
     item = "Quick foxes jump over lazy dogs today; nine brave sailors crossed a frozen lake before dawn"
     leaking = [(50, "intro " + item.upper() + " outro", "s", None), (51, "nine brave sailors crossed a frozen lake before dawn and quick foxes jump over lazy dogs today", "s", None), (52, "quick foxes jump over nothing", "s", None)]

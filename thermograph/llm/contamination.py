@@ -139,14 +139,16 @@ def leaks(
 
     @F.pandas_udf("array<bigint>")
     def sequences(words: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(runs(np.asarray(w, np.int64).view(np.uint64), TILE_WORDS).view(np.int64)) for w in words])
+        return pd.Series([runs(np.asarray(w, np.int64).view(np.uint64), TILE_WORDS).view(np.int64) for w in words])
 
-    # Tiles over that share of an item hold so many of its sequences at least: its most frequent ones, up to one less, need no look-up.
+    # Tiles over that share of an item begin a sequence at so many of its places at least. The sequences most
+    # frequent in the documents need no look-up as long as they stand at fewer places of the item, repeats counted.
     spread = texts.select(F.explode("seeds").alias("seed")).groupBy("seed").count()
-    needed = F.ceil(F.size("words") * F.lit(coverage) / TILE_WORDS / 2)
+    needed = F.ceil(F.size("words") * F.lit(coverage) / TILE_WORDS - 1e-9)
     known = items.select(F.xxhash64("id", "words").alias("item_row"), needed.alias("needed"), F.explode(sequences("words")).alias("seed"))
+    known = known.groupBy("item_row", "needed", "seed").agg(F.count(F.lit(1)).alias("places"))
     by_count = Window.partitionBy("item_row").orderBy(F.desc("count"), "seed")
-    rare = known.join(spread, "seed", "left").fillna(0, ["count"]).withColumn("place", F.row_number().over(by_count)).where("place >= needed or place = 1 and needed < 1")
+    rare = known.join(spread, "seed", "left").fillna(0, ["count"]).withColumn("upto", F.sum("places").over(by_count)).where("upto >= needed")
     wanted = texts.select("row", F.explode("seeds").alias("seed")).join(rare.select("item_row", "seed"), "seed").select("row", "item_row").distinct()
 
     @F.pandas_udf("covered bigint, n_tiles bigint")
