@@ -160,6 +160,25 @@ def test_shards_are_even_and_keep_equal_texts(spark, docs, none):
     assert sorted(Counter(r.shard for r in sharding.balanced_shards(same, 4).collect()).values()) == [2, 2, 3, 3]
 
 
+def test_equal_texts_share_a_shard_where_no_text_is_alone(spark):
+    twice = spark.createDataFrame([(i, f"text {i % 96}", None, None) for i in range(192)], SCHEMA)
+    rows = sharding.balanced_shards(twice, 24).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {8}
+    assert len({(r.doc_id % 96, r.shard) for r in rows}) == 96
+
+
+def test_few_groups_are_split():
+    for groups, shards in (({2: 500, 3: 77, 40: 3, 1: 5}, 24), ({1000: 1, 7: 9}, 10), ({2: 37}, 24), ({1: 3}, 24)):
+        total = sum(n * k for n, k in groups.items())
+        quotas = [total // shards + (s < total % shards) for s in range(shards)]
+        ranges, split, loads = sharding.dealt(groups, quotas), 0, Counter()
+        for size, count in groups.items():
+            places = [shard for (end, shard), (begin, _) in zip(ranges[size], [(0, 0), *ranges[size]]) for _ in range(end - begin)]
+            loads.update(places)
+            split += sum(len(set(places[i * size : (i + 1) * size])) > 1 for i in range(count))
+        assert [loads[s] for s in range(shards)] == quotas and split < shards
+
+
 def test_a_copy_of_a_repetitive_item_is_found(spark):
     refrain = " ".join(["row row row your boat"] * 20)
     verses = " ".join(f"{refrain[:110]} {made_up(1, 300 + i, 4)}" for i in range(3))

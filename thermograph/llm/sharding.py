@@ -1,63 +1,52 @@
-"""Sharding: linked documents move towards each other's shard while shards stay equally large.
+"""Sharding: documents with equal texts share a shard while shards stay equally large.
 
-Documents that share a text are linked. Label propagation lets each group pull its members to the
-shard that holds most of them, as far as that shard's quota allows; documents without links then
-fill what is left. Every shard ends with its exact share: counts differ by one at most.
+Groups of equal texts are placed whole, the largest first, evenly over the room that the shards have
+left; documents without copies come last and fill the gaps. A group is split only where no shard has
+room for all of it, and then fills a shard up, so fewer groups than there are shards are ever split.
+Every shard ends with its exact share: counts differ by one at most.
 
-The moves work on one row per group and shard, never on single documents, so a group of any size is
-a few rows.
+Only the number of groups of each size is needed to plan this, never single groups or documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.llm.tables import running_totals, stored
 
-ROUNDS = 12
 
+def dealt(groups: dict[int, int], quotas: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """Where the documents of all groups of a size go: ``(end, shard)`` ranges of their running number.
 
-def by_number(values: list[int], index) -> F.Column:
-    return F.get(F.array(*[F.lit(v).cast("bigint") for v in values]), index)
-
-
-def propagated(parts: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> tuple[DataFrame, list[int]]:
-    """``parts`` (``group``, ``shard``, ``n`` documents) after at most ``rounds`` of moves, and each shard's load.
-
-    In a round each group chooses the shard with most of its members among those with room (or
-    where it is), and its other members move there in a fixed order until the quota is met.
+    ``groups`` holds the number of groups by their size. The documents of a group follow each other.
     """
-    loads = [0] * len(quotas)
-    for row in parts.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-        loads[row["shard"]] = row["n"]
-    for _ in range(rounds):
-        room = by_number([q - n for q, n in zip(quotas, loads)], F.col("shard"))
-        wish = F.when(room > 0, F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))
-        goals = parts.groupBy("group").agg(F.max(wish)["shard"].alias("goal"))
-        # A group's largest part stays: members only move to parts that are larger, or as large and before it by hash.
-        apart = parts.join(goals, "group").withColumn("size", F.struct("n", F.xxhash64("group", "shard")))
-        there = parts.select("group", F.col("shard").alias("goal"), F.struct("n", F.xxhash64("group", "shard")).alias("goal_size"))
-        movers = stored(apart.join(there, ["group", "goal"]).where("goal != shard and size < goal_size").select("group", "shard", "goal", "n"), "moves")
-        count = movers.count()
-        if not count:
-            break
-        ranked = running_totals(movers, "goal", [F.col("group"), F.col("shard")], {"before": F.col("n")}, count)
-        open_ = by_number([q - n for q, n in zip(quotas, loads)], F.col("goal")) - F.col("before")
-        moved = stored(ranked.withColumn("m", F.greatest(F.lit(0), F.least(F.col("n"), open_))).where("m > 0").select("group", "shard", "goal", "m"), "moves")
-        changes = moved.select("group", "shard", (-F.col("m")).alias("n")).union(moved.select("group", F.col("goal"), F.col("m")))
-        parts = stored(parts.union(changes).groupBy("group", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "parts")
-        loads = [0] * len(quotas)
-        for row in parts.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            loads[row["shard"]] = row["n"]
-    return parts, loads
+    room, out = list(quotas), {}
+    for size in sorted(groups, reverse=True):
+        count, left, end, ranges = groups[size], sum(room), 0, []
+        whole = [count * r // left for r in room]
+        pieces = [(shard, n * size) for shard, n in enumerate(whole) if n]
+        room = [r - n * size for r, n in zip(room, whole)]
+        for _ in range(count - sum(whole)):
+            rest = size
+            while rest:
+                shard = room.index(max(room))
+                n = min(rest, room[shard])
+                room[shard] -= n
+                rest -= n
+                pieces.append((shard, n))
+        for shard, n in pieces:
+            end += n
+            ranges.append((end, shard))
+        out[size] = ranges
+    return out
 
 
 def balanced_shards(df: DataFrame, shards: int, id: str = "doc_id", column: str = "text") -> DataFrame:
     """One row per row of ``df``: ``id``, ``size``, ``text_crc32``, ``shard`` from 0 and ``slot``, its place there.
 
     ``size`` is the text's UTF-8 bytes plus 8. Slots of a shard run from 0 without gaps. Null texts
-    count as empty; they and all other equal texts are linked. The same rows always give the same
+    count as empty; they and all other equal texts are kept together. The same rows always give the same
     shards. Which of several rows with the same id and text has which slot is left open.
     """
     text = F.coalesce(F.col(column), F.lit(""))
@@ -68,24 +57,17 @@ def balanced_shards(df: DataFrame, shards: int, id: str = "doc_id", column: str
     total = items.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     order = [F.col("id"), F.col("hash"), F.col("crc")]
-    groups = items.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    linked = items.join(groups, "group")
-    numbered = running_totals(linked.withColumn("all", F.lit(0)), "all", order, {"number": F.lit(1)}, total)
-    first = stored(numbered.groupBy("group", F.pmod("number", F.lit(shards)).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n")), "parts")
-    parts, loads = propagated(first, quotas)
-
-    upto = F.sum("n").over(Window.partitionBy("group").orderBy("shard"))
-    ranges = parts.withColumn("end", upto).groupBy("group").agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("ranges"))
-    placed = running_totals(linked, "group", order, {"number": F.lit(1)}, total).join(ranges, "group")
-    placed = placed.withColumn("shard", F.filter("ranges", lambda r: r["end"] > F.col("number"))[0]["shard"])
-    alone = items.join(groups, "group", "left_anti").withColumn("all", F.lit(0))
-    filled = running_totals(alone, "all", order, {"number": F.lit(1)}, total)
-    ends, end = [], 0
-    for quota, load in zip(quotas, loads):
-        end += quota - load
-        ends.append(end)
-    rest = F.size(F.filter(F.array(*[F.lit(e).cast("bigint") for e in ends]), lambda e: e <= F.col("number")))
-    keep = ["id", "size", "crc", "hash", "shard"]
-    whole = stored(placed.select(*keep).union(filled.withColumn("shard", rest).select(*keep)), "sharding")
+    groups = stored(items.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "groups")
+    sizes = {row["members"]: row["n"] for row in groups.groupBy("members").agg(F.count(F.lit(1)).alias("n")).toLocalIterator()}
+    ranges = df.sparkSession.createDataFrame(list(dealt(sizes, quotas).items()), "members bigint, ranges array<struct<end:bigint,shard:int>>")
+    # Groups of a size are numbered, then the documents of each group that has copies.
+    numbered = running_totals(groups, "members", [F.col("group")], {"before": F.col("members")}, total).join(F.broadcast(ranges), "members")
+    linked = items.join(groups.where("members > 1").select("group"), "group")
+    copies = running_totals(linked, "group", order, {"number": F.lit(1)}, total).join(numbered.where("members > 1"), "group")
+    alone = items.join(numbered.where("members = 1"), "group").withColumn("number", F.lit(0))
+    keep = ["id", "size", "crc", "hash", "before", "number", "ranges"]
+    placed = copies.select(*keep).union(alone.select(*keep))
+    shard = F.filter("ranges", lambda r: r["end"] > F.col("before") + F.col("number"))[0]["shard"]
+    whole = stored(placed.select("id", "size", "crc", "hash", shard.alias("shard")), "sharding")
     slots = running_totals(whole, "shard", order, {"slot": F.lit(1)}, total)
     return slots.select(F.col("id").alias(id), "size", F.col("crc").alias("text_crc32"), "shard", F.col("slot").cast("bigint"))
