@@ -225,6 +225,16 @@ def test_personal_data_and_revealing_terms(spark):
     assert clean[10] == "call [phone] or 10.0.0.256 [ip], [card]" and clean[11] is None and "mayor  wrote to [email]" in clean[0]
 
 
+@pytest.mark.parametrize("copies", [0, 40])
+def test_copies_do_not_hide_a_revealing_name(spark, copies):
+    # The name and the address are made up for the test.
+    named = [f"{made_up(1, 400 + i, 12)} Zorblax z@mail.example.org {i}" for i in range(3)]
+    rows = [(i, t, None, None) for i, t in enumerate(named + [made_up(1, 500 + i, 12) for i in range(40)])]
+    rows += [(100 + i, named[0], None, None) for i in range(copies)]
+    found = privacy.personal_data(spark.createDataFrame(rows, SCHEMA)).where("doc_id < 3 or doc_id >= 100").collect()
+    assert len(found) == 3 + copies and all("Zorblax" in [s.value for s in r.spans] for r in found)
+
+
 def test_automaton_knows_the_first_document_of_every_passage():
     rng = np.random.default_rng(3)
     texts = {i: rng.integers(0, 3, 30).tolist() for i in range(8)}

@@ -90,19 +90,26 @@ def near_terms(text: Column, span: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(F.concat(before, F.lit(" "), after)), F.lit(TERM), F.lit(0)))
 
 
+def different_texts(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each text of ``texts`` once. Only texts that have copies are brought together."""
+    copied = stored(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "copies")
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text")
+    return hashed.join(copied, "hash", "left_anti").union(hashed.join(copied, "hash", "left_semi").dropDuplicates(["hash"]))
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
     """Pairs ``value``, ``term`` where the term reveals the identifier.
 
     Of the identifier's information -log p(value), a term discloses log(p(value, term) / p(value) /
-    p(term)). All probabilities are shares of the corpus' documents. Pairs seen in fewer than three
-    different texts are no evidence.
+    p(term)). All probabilities are shares of the corpus' different texts, so copies change nothing.
+    Pairs seen in fewer than three texts are no evidence.
     """
     seen = found.select("hash", F.explode("near").alias("n")).select("hash", "n.value", F.explode("n.terms").alias("term")).distinct()
     pairs = stored(seen.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS), "pairs")
     values = found.select("hash", F.explode("near.value").alias("value")).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = different_texts(found, texts).select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = F.lit(float(found.count()))
+    total = F.lit(float(found.select("hash").distinct().count()))
     told = F.log(total * F.col("both") / F.col("with_value") / F.greatest("with_term", "both"))
     known = F.log(total / F.col("with_value"))
     return pairs.join(values, "value").join(terms, "term").where((known > 0) & (told >= threshold * known)).select("value", "term")
