@@ -235,6 +235,17 @@ def test_copies_do_not_hide_a_revealing_name(spark, copies):
     assert len(found) == 3 + copies and all("Zorblax" in [s.value for s in r.spans] for r in found)
 
 
+def test_revealing_names_are_masked_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    far = made_up(1, 600, 30)
+    rows = [f"Kim {far} (Kim) {far} \"Kim\" Wu's {far} kim@mail.example.org {i} {far} Kim" for i in range(3)]
+    rows += [f"{made_up(1, 700 + i, 60)} s" for i in range(40)] + [f"{far} {i} s" for i in range(9)]
+    clean = privacy.sanitised(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(rows)], SCHEMA))
+    texts = {r.doc_id: r.text for r in clean.collect()}
+    assert all(texts[i] == f" {far} () {far} \"\"  {far} [email] {i} {far} " for i in range(3))
+    assert all(texts[i] == rows[i] for i in range(3, len(rows)))
+
+
 def test_automaton_knows_the_first_document_of_every_passage():
     rng = np.random.default_rng(3)
     texts = {i: rng.integers(0, 3, 30).tolist() for i in range(8)}

@@ -1,8 +1,8 @@
 """Personal data: direct identifiers by pattern, and terms that reveal them by how they occur together.
 
 Addresses and numbers are found by pattern and test. A word can give the same person away: where it
-hardly ever occurs without a certain identifier near it, reading the word is as good as reading the
-identifier. Corpus counts tell how much of an identifier's information each word near it discloses;
+hardly ever occurs in a text without a certain identifier, reading the word is as good as reading the
+identifier. Corpus counts tell how much of an identifier's information each word beside it discloses;
 words above the threshold are masked too. Only DataFrame functions are used.
 """
 
@@ -26,8 +26,11 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-TERM = r"(?<=\s)\p{L}[\p{L}\p{N}'-]{3,}(?=[\s.,;:!?])"
-CONTEXT_CHARACTERS = 80
+# Words may hold apostrophes and hyphens, but neither begin nor end with them.
+BEFORE, AFTER = r"(?<![\p{L}\p{M}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+TERM = BEFORE + r"\p{L}[\p{L}\p{M}\p{N}]*+(?:['-][\p{L}\p{M}\p{N}]++)*+"
+# Words of one or two letters are names only where they are not in lower case.
+PARTICLE = r"^\p{Ll}\p{Ll}?$"
 LEAST_TEXTS = 3
 DISCLOSURE = 0.9
 
@@ -83,11 +86,15 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def near_terms(text: Column, span: Column) -> Column:
-    """The distinct words (lower case, four letters or more) within 80 characters of a span."""
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARACTERS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARACTERS)))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARACTERS))
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.concat(before, F.lit(" "), after)), F.lit(TERM), F.lit(0)))
+def words(text: Column) -> Column:
+    """All words in ``text`` outside addresses, as they are written."""
+    prose = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.regexp_extract_all(prose, F.lit(TERM), F.lit(0))
+
+
+def lowered(terms: Column) -> Column:
+    """The distinct ``terms`` in lower case."""
+    return F.array_distinct(F.transform(terms, F.lower))
 
 
 def different_texts(found: DataFrame, texts: DataFrame) -> DataFrame:
@@ -104,15 +111,19 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = DISC
     p(term)). All probabilities are shares of the corpus' different texts, so copies change nothing.
     Pairs seen in fewer than three texts are no evidence.
     """
-    seen = found.select("hash", F.explode("near").alias("n")).select("hash", "n.value", F.explode("n.terms").alias("term")).distinct()
-    pairs = stored(seen.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS), "pairs")
-    values = found.select("hash", F.explode("near.value").alias("value")).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    words = different_texts(found, texts).select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     total = F.lit(float(found.select("hash").distinct().count()))
-    told = F.log(total * F.col("both") / F.col("with_value") / F.greatest("with_term", "both"))
+    held = found.select("hash", F.explode("base.value").alias("value")).distinct()
+    values = held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).where(F.col("with_value") >= LEAST_TEXTS)
+    everywhere = different_texts(found, texts).select(F.explode(lowered(words(F.col("text")))).alias("term"))
+    terms = everywhere.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).where(F.col("with_term") >= LEAST_TEXTS)
+    beside = found.select("hash", F.explode("terms").alias("term")).distinct().join(terms, "term")
     known = F.log(total / F.col("with_value"))
-    return pairs.join(values, "value").join(terms, "term").where((known > 0) & (told >= threshold * known)).select("value", "term")
+    # No term discloses more than its own information, so common words are never paired.
+    rare = F.log(total / F.col("with_term")) >= threshold * known
+    named = held.join(values, "value").withColumnRenamed("hash", "_hash")
+    pairs = beside.join(named, (F.col("hash") == F.col("_hash")) & rare).groupBy("value", "term", "with_value", "with_term").agg(F.count(F.lit(1)).alias("both"))
+    told = F.log(total * F.col("both") / F.col("with_value") / F.col("with_term"))
+    return stored(pairs.where((F.col("both") >= LEAST_TEXTS) & (known > 0) & (told >= threshold * known)).select("value", "term"), "pairs")
 
 
 def personal_data(df: DataFrame, id: str = "doc_id", column: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
@@ -122,15 +133,17 @@ def personal_data(df: DataFrame, id: str = "doc_id", column: str = "text", thres
     ``start``, ``rank``, ``end``, ``kind`` and ``value`` in order. Null and empty texts have none.
     """
     texts = df.select(F.col(id).alias("id"), F.coalesce(F.col(column), F.lit("")).alias("text"))
-    near = F.transform("base", lambda s: F.struct(s["value"].alias("value"), near_terms(F.col("text"), s).alias("terms")))
+    names = lowered(F.filter(words(F.col("text")), lambda w: ~w.rlike(PARTICLE)))
     found = texts.withColumn("base", identifiers(F.col("text")))
-    found = stored(found.select("id", F.xxhash64("text").alias("hash"), "base", near.alias("near")), "identifiers")
+    found = stored(found.select("id", F.xxhash64("text").alias("hash"), "base", F.when(F.size("base") > 0, names).alias("terms")), "identifiers")
     revealing = disclosing_terms(found, texts, threshold)
-    of_text = found.select("hash", F.explode("near.value").alias("value")).distinct().join(revealing, "value").groupBy("hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    # One pattern per text: any of its revealing terms as a whole word, in either case.
-    anyone = F.concat(F.lit(r"(?iu)(?<=\s)(?:"), F.array_join("terms", "|"), F.lit(r")(?=[\s.,;:!?])"))
+    of_text = found.select("hash", F.explode("base.value").alias("value")).distinct().join(revealing, "value").groupBy("hash").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    # One pattern per text: any of its revealing terms as a whole word, in either case. Addresses are passed over whole.
+    longest_first = F.reverse(F.array_sort("terms"))
+    anyone = F.concat(F.lit(f"(?iu){PATTERNS['email']}|{BEFORE}(?:"), F.array_join(longest_first, "|"), F.lit(f"){AFTER}"))
     hits = texts.withColumn("hash", F.xxhash64("text")).join(of_text, "hash").withColumn("pattern", anyone)
-    extra = hits.select("hash", matches(F.col("text"), F.col("pattern"), F.lit("term"), len(PATTERNS)).alias("extra")).dropDuplicates(["hash"])
+    outside = matches(F.col("text"), F.col("pattern"), F.lit("term"), len(PATTERNS), lambda m: ~F.contains(m, F.lit("@")))
+    extra = hits.select("hash", outside.alias("extra")).dropDuplicates(["hash"])
     every = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "extra")))
     return found.join(extra, "hash", "left").select(F.col("id").alias(id), "hash", "base", every.alias("spans"))
 
