@@ -1,7 +1,8 @@
 """Licence scans: known licence sentences become identifiers, and identifier sequences match rules.
 
-Each sentence of a text is normalised (lower case, words only) and looked up as a whole. A licence
-is recognised where its sentence identifiers occur in the order that its rule gives.
+Each sentence of a text is normalised (lower case, words only) and looked up as a whole, also where it
+is wrapped over several lines, indented or behind comment signs. A licence is recognised where its
+sentence identifiers occur in the order that its rule gives.
 """
 
 from __future__ import annotations
@@ -13,22 +14,43 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences by identifier. `#` stands for a version number.
+GPL_TERMS = "you can redistribute it and/or modify it under the terms of the GNU General Public License"
+BSD_TERMS = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+
+# Known sentences by identifier, some in several wordings. `#` stands for a version number.
 SENTENCES = {
-    "apache-licensed": "Licensed under the Apache License, Version #.",
+    "apache-licensed": (
+        "Licensed under the Apache License, Version #.",
+        'Licensed under the Apache License, Version # (the "License")',
+        'The ASF licenses this file to you under the Apache License, Version # (the "License")',
+    ),
     "apache-compliance": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-#",
+    "apache-copy": (
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-#",
+        "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-#",
+    ),
     "mit-released": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
-    "mit-title": "The MIT License",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "mit-title": ("The MIT License", "MIT License", "The MIT License (MIT)"),
+    "mit-grant": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
     "gpl-licensed": "This work is licensed under the GNU General Public License, version #.",
     "gpl-free": "This program is free software",
-    "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "cc-by-nc": "Licensed under CC BY-NC #.",
-    "cc-by-sa": "Licensed under CC BY-SA #.",
-    "cc-by": "Licensed under CC BY #.",
-    "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "gpl-redistribute": (
+        GPL_TERMS,
+        f"{GPL_TERMS} as published by the Free Software Foundation",
+        f"{GPL_TERMS} as published by the Free Software Foundation, either version # of the License, or (at your option) any later version.",
+        f"{GPL_TERMS} as published by the Free Software Foundation, version #.",
+        f"{GPL_TERMS} version # as published by the Free Software Foundation.",
+    ),
+    "cc-by-nc": ("Licensed under CC BY-NC #.", "This work is licensed under a Creative Commons Attribution-NonCommercial # International License."),
+    "cc-by-sa": ("Licensed under CC BY-SA #.", "This work is licensed under a Creative Commons Attribution-ShareAlike # International License."),
+    "cc-by": ("Licensed under CC BY #.", "This work is licensed under a Creative Commons Attribution # International License."),
+    "bsd-redistribution": (BSD_TERMS, f"{BSD_TERMS} provided that the following conditions are met:"),
     "reserved": "All rights reserved.",
 }
 
@@ -48,7 +70,11 @@ RULES = (
     ("proprietary", ("reserved",)),
 )
 
-_SENTENCE_END = re.compile(r"[;:!?]\s+|\.\s+|\n")
+# Notices of other licences reserve all rights too, so this name only counts where it is the only one.
+RESERVED = "proprietary"
+
+_SENTENCE_END = re.compile(r"[.;:!?]\s+")
+_WORD = re.compile(r"\w+")
 _VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
 _OTHER = re.compile(r"[^\w#]+")
 
@@ -58,6 +84,30 @@ def normalise(sentence: str) -> str:
     return _OTHER.sub(" ", _VERSION.sub("#", sentence.lower())).strip()
 
 
+def known_sentences(text: str, known: Mapping[str, str]) -> list[str]:
+    """Identifiers of the sentences in ``text`` that ``known`` has in normalised form, in text order.
+
+    A sentence begins and ends at a line's bounds or a sentence mark; of several from one place the longest counts.
+    """
+    starts, longest, found = {s.split(" ", 1)[0] for s in known}, max(map(len, known), default=0), []
+    for part in _SENTENCE_END.split(text.replace("#", " ")):
+        lines = [(line, word[0].lower()) for line in part.split("\n") if (word := _WORD.search(line))]
+        at = 0
+        while at < len(lines):
+            end, name, sentence = at + 1, None, ""
+            if lines[at][1] in starts:
+                for i in range(at, len(lines)):
+                    sentence = f"{sentence} {normalise(lines[i][0])}".strip()
+                    if len(sentence) > longest:
+                        break
+                    if sentence in known:
+                        end, name = i + 1, known[sentence]
+            if name:
+                found.append(name)
+            at = end
+    return found
+
+
 def matches(found: Sequence[str], rules: Sequence[tuple[str, Sequence[str]]]) -> list[int]:
     """Positions in ``rules`` of those whose identifiers all occur in ``found`` in their order."""
     out = []
@@ -70,7 +120,7 @@ def matches(found: Sequence[str], rules: Sequence[tuple[str, Sequence[str]]]) ->
 
 def scan_licences(
     df: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
+    sentences: Mapping[str, str | Sequence[str]] = SENTENCES,
     rules: Sequence[tuple[str, Sequence[str]]] = RULES,
     column: str = "text",
 ) -> DataFrame:
@@ -80,20 +130,14 @@ def scan_licences(
     texts have two empty arrays. Columns of ``df`` with these names are replaced. The sentences and
     rules are a hand-kept list that is sent to every task.
     """
-    known = {normalise(text): name for name, text in sentences.items()}
-    starts = {text.split(" ", 1)[0] for text in known}
+    known = {normalise(text): name for name, texts in sentences.items() for text in ([texts] if isinstance(texts, str) else texts)}
 
     @F.pandas_udf("licences array<string>, licence_sentences array<string>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         def one(text: str | None) -> tuple[list[str], list[str]]:
-            found = []
-            for sentence in _SENTENCE_END.split(text or ""):
-                word = _OTHER.sub(" ", sentence[:40].lower()).split(" ", 2)
-                if word[0] in starts or len(word) > 1 and word[1] in starts:
-                    name = known.get(normalise(sentence))
-                    if name:
-                        found.append(name)
-            return sorted({rules[i][0] for i in matches(found, rules)}), found
+            found = known_sentences(text or "", known)
+            names = {rules[i][0] for i in matches(found, rules)}
+            return sorted(names - {RESERVED} or names), found
 
         for texts in batches:
             yield pd.DataFrame([one(text) for text in texts], columns=["licences", "licence_sentences"])
