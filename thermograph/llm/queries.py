@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm import contamination, licences, mixing, passages, privacy, quality, sharding, simhash, url_rules, warc
+from thermograph.llm import (
+    contamination,
+    conversations,
+    licences,
+    merkle,
+    mixing,
+    passages,
+    privacy,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    url_rules,
+    warc,
+)
 from thermograph.session import fresh_folder, join_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -84,3 +100,38 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words every document keeps when passages of earlier documents are removed, and their digest."""
     left = passages.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenised_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's place in the array of all token ids, written to token files and read back from them.
+
+    ``tokenizers`` is the folder of tokenizer files; the environment variable ``TOKENIZER_DIR`` names it by default.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    target = fresh_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), target, definition, end=2, by_word=True)
+    return token_files.read_tokens(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``ids``, also of those without any turn."""
+    found = conversations.repairs(turns)
+    empty = {name: F.lit(0).cast("bigint") for name in found.columns[1:-2]} | {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    every = ids.select(F.col("conv_id").alias("id")).distinct()
+    joined = every.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    return joined.select(F.col("id").alias("conv_id"), *[F.coalesce(name, default).alias(name) for name, default in empty.items()])
+
+
+def manifest_checks(published: DataFrame, received: str) -> DataFrame:
+    """The manifest of published documents, and whether each one still leads to its root.
+
+    ``received`` names the column that holds ``n_chars`` as it is now; all other columns are unchanged.
+    """
+    record = ["doc_id", "source", "lang", "n_chars", "text"]
+    hashes = {"leaf": merkle.record_hash(*[F.col(c) for c in record]), "now": merkle.record_hash(*[F.col(received if c == "n_chars" else c) for c in record])}
+    proven = merkle.manifest(published.select("doc_id", "lang", *[h.alias(n) for n, h in hashes.items()]), fresh_folder(published.sparkSession, "manifest"), "leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.col("now"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

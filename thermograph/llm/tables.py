@@ -45,3 +45,18 @@ def running_totals(df: DataFrame, group: str, order: Sequence[Column], totals: d
     inner = keyed.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_inner_{n}") for n, c in totals.items()])
     joined = inner.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_start_bucket")))
     return joined.select(*[F.col(c) for c in df.columns], *[(F.col(f"_inner_{n}") + F.col(f"_start_{n}")).alias(n) for n in totals])
+
+
+def numbered(df: DataFrame, order: Sequence[Column], label: str) -> DataFrame:
+    """``df`` with ``position``, each row's place from 0 when all rows are sorted by ``order``.
+
+    Every task sorts one range of the rows. Only the ranges' row counts, as many as there are shuffle
+    partitions, are added up in one place.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Spark's generated ids hold the task's number above 33 bits and the row's place in the task below.
+    placed = stored(sorted_rows.withColumn("_at", F.monotonically_increasing_id()), label)
+    ranges = placed.groupBy(F.shiftright("_at", 33).alias("_range")).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = ranges.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_start"))
+    joined = placed.join(F.broadcast(starts), F.shiftright("_at", 33) == F.col("_range"))
+    return joined.select(*df.columns, (F.col("_start") + F.col("_at").bitwiseAND(F.lit(2**33 - 1))).alias("position"))

@@ -27,7 +27,7 @@ from thermograph.llm.elias_fano import EliasFano, encoded
 # A file is closed when its ids, with 16 bytes for each document, reach this size; one task holds one file.
 FILE_BYTES = 16_000_000
 # Words whose ids a task remembers, and the longest of them in bytes.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
 _END = struct.Struct("<QQB")  # where the index begins, documents without an id, bytes per token id
 _MARK = "TOKENS1\n"  # the writer puts it behind every row, and a file is one row
@@ -51,11 +51,14 @@ class WordIds(dict):
         return ids
 
 
-def text_encoder(tokens: Tokenizer, width: int, by_word: bool) -> Callable[[str], bytes]:
-    """A function from a text to its token ids in ``width`` bytes each."""
+@lru_cache(maxsize=1)
+def text_encoder(definition: str, width: int, by_word: bool) -> Callable[[str], bytes]:
+    """A function from a text to its token ids in ``width`` bytes each. Tasks of a Python worker share it and its words."""
+    tokens, kind = tokenizer(definition), {2: "H", 4: "I"}[width]
 
     def encode(text: str) -> bytes:
-        return np.array(tokens.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes()
+        ids = tokens.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{kind}", *ids)
 
     if not by_word:
         return encode
@@ -86,7 +89,7 @@ def write_tokens(
     width = 2 if tokenizer(definition).get_vocab_size() < 2**16 and end < 2**16 else 4
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = text_encoder(tokenizer(shared.value), width, by_word), end.to_bytes(width, "little")
+        encode, last = text_encoder(shared.value, width, by_word), end.to_bytes(width, "little")
         ids, documents, size, number, part = [], [], 0, 0, 0
 
         def file() -> pa.RecordBatch:
