@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.llm.tables import stored
+from thermograph.llm.tables import stored, whole_rows
 from thermograph.llm.words import PLAIN, runs, text_slices
 
 TILE_WORDS = 4
@@ -166,6 +166,6 @@ def leaks(
 
 def without_leaks(df: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, column: str = "text") -> DataFrame:
     """The rows of ``df`` whose text leaks no benchmark item, whatever ids they have."""
-    hashed = df.withColumn("_hash", F.xxhash64(column))
-    found = leaks(hashed, benchmark, coverage, "_hash", column).select("_hash").distinct()
-    return hashed.join(found, "_hash", "left_anti").select(df.columns)
+    hashed = whole_rows(df, hash=F.xxhash64(column), text=F.col(column))
+    found = leaks(hashed.select("hash", "text"), benchmark, coverage, "hash").select("hash").distinct()
+    return hashed.drop("text").join(found, "hash", "left_anti").select("row.*")

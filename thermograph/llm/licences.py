@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.tables import with_results
+
 GPL_TERMS = "you can redistribute it and/or modify it under the terms of the GNU General Public License"
 BSD_TERMS = "Redistribution and use in source and binary forms, with or without modification, are permitted"
 
@@ -142,5 +144,4 @@ def scan_licences(
         for texts in batches:
             yield pd.DataFrame([one(text) for text in texts], columns=["licences", "licence_sentences"])
 
-    scanned = df.withColumn("_scan", scan(F.col(column)))
-    return scanned.withColumns({n: F.col(f"_scan.{n}") for n in ("licences", "licence_sentences")}).drop("_scan")
+    return with_results(df, scan(F.col(column)), ["licences", "licence_sentences"])

@@ -115,7 +115,7 @@ def write_logs(leaves: DataFrame, folder: str, size: int = BLOCK_LEVELS) -> None
         path = join_path(folder, f"tier={tier}")
         blocks = leaves.groupBy("tree", F.shiftright("number", size).alias("block"))
         blocks.applyInArrow(build, LOG).write.parquet(path)
-        log = spark.read.schema(LOG).parquet(path)
+        log = read_log(spark, folder, tier)
         if log.where(F.col("block") > 0).isEmpty():
             return
         above = F.shiftright(F.col("leaves") - 1, size) + 1
@@ -123,16 +123,18 @@ def write_logs(leaves: DataFrame, folder: str, size: int = BLOCK_LEVELS) -> None
         tier += 1
 
 
-def read_logs(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    """The logs in ``folder`` and their highest tier, whose blocks each hold the top of a tree."""
-    logs = spark.read.schema(LOG + ", tier int").parquet(folder)
-    return logs, logs.agg(F.max("tier")).first()[0] or 0
+def read_log(spark: SparkSession, folder: str, tier: int) -> DataFrame:
+    return spark.read.schema(LOG).parquet(join_path(folder, f"tier={tier}"))
+
+
+def highest_tier(spark: SparkSession, folder: str) -> int:
+    """The tier whose blocks each hold the top of a tree."""
+    return spark.read.schema(LOG + ", tier int").parquet(folder).agg(F.max("tier")).first()[0] or 0
 
 
 def tops(spark: SparkSession, folder: str) -> DataFrame:
     """``tree`` and ``top``, its last node, for every tree whose logs are in ``folder``."""
-    logs, highest = read_logs(spark, folder)
-    return logs.where(F.col("tier") == highest).select("tree", F.element_at("nodes", -1).alias("top"))
+    return read_log(spark, folder, highest_tier(spark, folder)).select("tree", F.element_at("nodes", -1).alias("top"))
 
 
 def with_proofs(leaves: DataFrame, folder: str, size: int = BLOCK_LEVELS) -> DataFrame:
@@ -141,7 +143,8 @@ def with_proofs(leaves: DataFrame, folder: str, size: int = BLOCK_LEVELS) -> Dat
     Proofs are extended from the highest log down. Each block of leaves meets its own block of the log, and
     the steps above a block are found once for all of its leaves.
     """
-    logs, highest = read_logs(leaves.sparkSession, folder)
+    spark = leaves.sparkSession
+    highest = highest_tier(spark, folder)
 
     def extend(rows: pa.Table, blocks: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
@@ -150,10 +153,10 @@ def with_proofs(leaves: DataFrame, folder: str, size: int = BLOCK_LEVELS) -> Dat
         proofs = [steps(block["nodes"], n - first, inside, height) + block["higher"] for n in rows["number"].to_pylist()]
         return rows.append_column("proof", pa.array(proofs, pa.list_(pa.string())))
 
-    higher = logs.where(F.col("tier") == highest).select("tree", "block", F.array().cast("array<string>").alias("higher"))
+    higher = read_log(spark, folder, highest).select("tree", "block", F.array().cast("array<string>").alias("higher"))
     for tier in range(highest, -1, -1):
-        log = logs.where(F.col("tier") == tier).drop("tier").join(higher, ["tree", "block"])
-        rows = leaves if tier == 0 else logs.where(F.col("tier") == tier - 1).select("tree", F.col("block").alias("number"))
+        log = read_log(spark, folder, tier).join(higher, ["tree", "block"])
+        rows = read_log(spark, folder, tier - 1).select("tree", F.col("block").alias("number")) if tier else leaves
         proven = T.StructType(rows.schema.fields + [T.StructField("proof", T.ArrayType(T.StringType()))])
         block = F.shiftright("number", size).alias("block")
         found = rows.groupBy("tree", block).cogroup(log.groupBy("tree", "block")).applyInArrow(extend, proven)

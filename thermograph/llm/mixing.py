@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.llm.tables import running_totals, stored
+from thermograph.llm.tables import running_totals, stored, whole_rows
 
 # Weights at the begin and end of training, given in turn to the sources in order of their names.
 # Their means are 5, 2 and 1: the first kind of source fades while the others grow.
@@ -100,6 +100,6 @@ def mixed(
     df: DataFrame, schedule: Sequence[tuple[float, float]] = SCHEDULE, budget: float = BUDGET, id: str = "doc_id", source: str = "source", column: str = "text"
 ) -> DataFrame:
     """The rows of ``df`` in training order, each as often as the curriculum reads it, with its own columns."""
-    reads = curriculum(df, schedule, budget, id, source, column).select("row_hash", "row_check", F.explode("positions").alias("_position"))
-    keyed = df.withColumns(row_key(df)).dropDuplicates(["row_hash", "row_check"])
-    return keyed.join(reads, ["row_hash", "row_check"]).orderBy("_position", "row_hash").select(df.columns)
+    reads = curriculum(df, schedule, budget, id, source, column).select("row_hash", "row_check", F.explode("positions").alias("position"))
+    keyed = whole_rows(df, **row_key(df)).dropDuplicates(["row_hash", "row_check"])
+    return keyed.join(reads, ["row_hash", "row_check"]).orderBy("position", "row_hash").select("row.*")

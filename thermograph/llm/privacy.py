@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.llm.quality import let
-from thermograph.llm.tables import stored
+from thermograph.llm.tables import stored, whole_rows
 
 # Patterns by kind, in the order of their spans. Runs are possessive and begin where a match can
 # begin, so that long runs of letters or digits take linear time.
@@ -162,6 +162,8 @@ def masked(text: Column, spans: Column) -> Column:
 
 def sanitised(df: DataFrame, id: str = "doc_id", column: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
     """``df`` with personal data masked in ``column``; null texts stay null."""
-    found = personal_data(df, id, column, threshold).where(F.size("spans") > 0).select(F.col("hash").alias("_hash"), F.col("spans").alias("_spans")).dropDuplicates(["_hash"])
-    joined_ = df.join(found, F.xxhash64(df[column]) == F.col("_hash"), "left")
-    return joined_.withColumn(column, F.when(F.col("_spans").isNull(), F.col(column)).otherwise(masked(F.col(column), F.col("_spans")))).select(df.columns)
+    found = personal_data(df, id, column, threshold).where(F.size("spans") > 0).select("hash", "spans").dropDuplicates(["hash"])
+    both = whole_rows(df, hash=F.xxhash64(column)).join(found, "hash", "left")
+    own = {c: F.col("row")[c] for c in df.columns}
+    changed = F.when(F.col("spans").isNull(), own[column]).otherwise(masked(own[column], F.col("spans")))
+    return both.select([c.alias(n) for n, c in (own | {column: changed}).items()])

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.llm.tables import whole_rows
 from thermograph.llm.words import SPACE_CHARACTERS
 
 SYMBOLS = "[#*$%&|<>]"
@@ -69,6 +70,7 @@ def covered(hashes: Column) -> Column:
 def measured(df: DataFrame, column: str = "text") -> DataFrame:
     """Adds the measurements of each whole text; null and empty texts measure zero.
 
+    Columns of ``df`` with the same names are replaced:
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines`` (lines with a
     word), ``n_dup_lines`` (those equal to an earlier one), ``n_repeat_words`` and ``n_capitals``.
     """
@@ -85,18 +87,19 @@ def measured(df: DataFrame, column: str = "text") -> DataFrame:
         ),
     )
     of_lines = let(lines, lambda x: F.struct(F.size(x).cast("bigint").alias("n"), F.size(F.array_distinct(x)).alias("different")))
-    found = df.withColumns({"_words": of_words, "_lines": of_lines})
-    return found.withColumns(
-        {
-            "n_words": F.col("_words.n"),
-            "word_chars": F.col("_words.chars"),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
-            "n_lines": F.col("_lines.n"),
-            "n_dup_lines": F.col("_lines.n") - F.col("_lines.different"),
-            "n_repeat_words": F.col("_words.repeated"),
-            "n_capitals": F.regexp_count(text, F.lit("[A-Z]")).cast("bigint"),
-        }
-    ).drop("_words", "_lines")
+    counted = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("bigint")
+    measurements = {
+        "n_words": F.col("words.n"),
+        "word_chars": F.col("words.chars"),
+        "n_symbols": F.col("symbols"),
+        "n_lines": F.col("lines.n"),
+        "n_dup_lines": F.col("lines.n") - F.col("lines.different"),
+        "n_repeat_words": F.col("words.repeated"),
+        "n_capitals": F.col("capitals"),
+    }
+    found = whole_rows(df, words=of_words, lines=of_lines, symbols=counted(SYMBOLS), capitals=counted("[A-Z]"))
+    own = [F.col("row")[c].alias(c) for c in df.columns if c not in measurements]
+    return found.select(*own, *[c.alias(n) for n, c in measurements.items()])
 
 
 def ledger(df: DataFrame, column: str = "text", rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -118,6 +121,11 @@ def passes(policy: str) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(mask(policy))) == 0
 
 
+def accepted(df: DataFrame, policy: str, column: str = "text") -> DataFrame:
+    """The rows of ``df`` that fail no rule of ``policy``, as they are."""
+    return ledger(whole_rows(df, text=F.col(column))).where(passes(policy)).select("row.*")
+
+
 def ablations(scored: DataFrame, policy: str) -> DataFrame:
     """Per rule of ``policy``: documents that fail it, and those that only this rule rejects."""
     names = list(RULES)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.llm.components import components
-from thermograph.llm.tables import stored
+from thermograph.llm.tables import stored, whole_rows
 
 SEED = 42
 # Largest number of fingerprints that are compared with each other at once; longer lists are compared block by block.
@@ -200,7 +200,7 @@ def representatives(df: DataFrame, shingle: int = 3, distance: int = 3, id: str
     printed = stored(with_fingerprints(narrow, shingle, "text").drop("text"), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash")).alias("first")
     kept = printed.join(grouped(printed, distance, "id"), "fingerprint").groupBy("component").agg(first)
-    kept = kept.select(F.col("first.id").alias("_kept"), F.col("first.hash").alias("_kept_hash"))
-    hashed = df.withColumn("_hash", F.xxhash64(column))
-    left = hashed.join(kept, F.col(id).eqNullSafe(F.col("_kept")) & (F.col("_hash") == F.col("_kept_hash")), "left_semi")
-    return left.dropDuplicates([id, "_hash"]).drop("_hash")
+    kept = kept.select(F.col("first.id").alias("kept"), F.col("first.hash").alias("kept_hash"))
+    hashed = whole_rows(df, id=F.col(id), hash=F.xxhash64(column))
+    left = hashed.join(kept, F.col("id").eqNullSafe(F.col("kept")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+    return left.dropDuplicates(["id", "hash"]).select("row.*")

@@ -24,6 +24,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def whole_rows(df: DataFrame, **columns: Column) -> DataFrame:
+    """``columns`` beside ``row``, a struct of all columns of ``df``, so that no names can clash."""
+    return df.select(F.struct("*").alias("row"), *[c.alias(n) for n, c in columns.items()])
+
+
+def with_results(df: DataFrame, found: Column, names: Sequence[str]) -> DataFrame:
+    """``df`` with the fields ``names`` of the struct ``found`` as columns, in place of its own with such names."""
+    own = [F.col("row")[c].alias(c) for c in df.columns if c not in names]
+    return whole_rows(df, found=found).select(*own, *[F.col("found")[n].alias(n) for n in names])
+
+
 def running_totals(df: DataFrame, group: str, order: Sequence[Column], totals: dict[str, Column], rows: int) -> DataFrame:
     """Adds, for each name in ``totals``, the sum of that column over all earlier rows of the group.
 

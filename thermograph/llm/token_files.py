@@ -29,6 +29,7 @@ FILE_BYTES = 16_000_000
 # Words whose ids a task remembers, and the longest of them in bytes.
 REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
+DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _END = struct.Struct("<QQB")  # where the index begins, documents without an id, bytes per token id
 _MARK = "TOKENS1\n"  # the writer puts it behind every row, and a file is one row
 
@@ -161,10 +162,12 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     i = j
 
     files = spark.read.format("binaryFile").load(folder)
+    if "part" not in files.columns:  # no rows were written
+        return spark.createDataFrame([], DOCUMENTS)
     # Folder names tell how many ids each file has: first added up within the parts, then over them.
     sizes = files.select("part", "number", F.col("tokens").cast("bigint"))
     within, over = Window.partitionBy("part").orderBy("number"), Window.orderBy("part")
     parts = sizes.groupBy("part").agg(F.sum("tokens").alias("all")).select("part", (F.sum("all").over(over) - F.col("all")).alias("before"))
     firsts = sizes.select("part", "number", (F.sum("tokens").over(within) - F.col("tokens")).alias("inner")).join(parts, "part")
     placed = files.select("part", "number", "content").join(firsts, ["part", "number"])
-    return placed.select((F.col("before") + F.col("inner")).alias("first"), "content").mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return placed.select((F.col("before") + F.col("inner")).alias("first"), "content").mapInArrow(documents, DOCUMENTS)

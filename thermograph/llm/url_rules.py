@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.llm.tables import with_results
+
 # Rules are sent to every task, so their number is bounded; a larger set must be split by the caller.
 MAX_RULES = 1_000_000
 
@@ -80,5 +82,4 @@ def filter_urls(df: DataFrame, rules: Mapping[str, str], default: str = "allow",
         for urls in batches:
             yield pd.DataFrame([one(url) for url in urls], columns=["host", "path", "rule", "verdict"])
 
-    judged = df.withColumn("_judged", judge(F.col(column)))
-    return judged.withColumns({name: F.col(f"_judged.{name}") for name in ("host", "path", "rule", "verdict")}).drop("_judged")
+    return with_results(df, judge(F.col(column)), ["host", "path", "rule", "verdict"])
