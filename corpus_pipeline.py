@@ -18,7 +18,7 @@ SHARDS = 24
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the web policy's quality rules."""
-    return quality.ledger(docs).where(quality.passes("web-1")).select(docs.columns)
+    return quality.accepted(docs, "web-1")
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
