@@ -77,7 +77,7 @@ def test_create_fails_if_exists_and_replace_keeps_one_copy(spark, scratch):
     wh.replace_table_as(df, "modeled", "u")
     wh.replace_table_as(df, "modeled", "u")
     assert wh.table("modeled", "u").count() == 2
-    assert spark.table("modeled.u").count() == 2
+    assert spark.table(wh.name("modeled", "u")).count() == 2
 
 
 def test_records_text_is_json_lines_with_nulls(spark, scratch):
@@ -257,7 +257,7 @@ def test_a_merge_stopped_while_replacing_years_is_completed_by_the_next(spark, s
 
     def stop(wh, table, merge):
         # The old year is emptied, and the run ends before the new one is there.
-        for path in glob.glob(f"{scratch}/*/{table}/year=1990/*.parquet"):
+        for path in glob.glob(f"{scratch}/*/{table}/*/year=1990/*.parquet"):
             os.remove(path)
         raise RuntimeError("stopped")
 
@@ -268,12 +268,28 @@ def test_a_merge_stopped_while_replacing_years_is_completed_by_the_next(spark, s
     cleaning.merge_city_clean(spark, warehouse, city_readings(spark, [(1990, "B", 3.0)]), majors)
     rows = cleaning.read_city_clean(warehouse).select("City", "AverageTemperature").collect()
     assert sorted(map(tuple, rows)) == [("A", 1.0), ("A", 2.0), ("B", 3.0)]
-    assert spark.table(f"{cleaning.CLEAN_NAMESPACE}.city_clean").count() == 3
+    assert spark.table(warehouse.name(cleaning.CLEAN_NAMESPACE, "city_clean")).count() == 3
 
 
-def test_replacing_a_table_leaves_no_earlier_years_and_names_read_the_last_root(spark, scratch):
+def test_replacing_a_table_leaves_no_earlier_years_and_each_warehouse_has_its_own_names(spark, scratch):
     majors = city_readings(spark, []).limit(0)
-    for root, rows in ((f"{scratch}/a", [(1990, "A", 1.0), (1991, "A", 2.0)]), (f"{scratch}/a", [(1991, "A", 2.0)]), (f"{scratch}/b", [(1992, c, 2.0) for c in "ABC"])):
+    runs = ((f"{scratch}/a", [(1990, "A", 1.0), (1991, "A", 2.0)]), (f"{scratch}/b", [(1992, c, 2.0) for c in "ABC"]), (f"{scratch}/a", [(1991, "A", 2.0)]))
+    for root, rows in runs:
         warehouse = Warehouse(spark, root)
         cleaning.clean_city_job(spark, city_readings(spark, rows), majors, warehouse, snapshots=False)
-        assert cleaning.read_city_clean(warehouse).count() == spark.table(f"{cleaning.CLEAN_NAMESPACE}.city_clean").count() == len(rows)
+        assert cleaning.read_city_clean(warehouse).count() == len(rows)
+    names = [Warehouse(spark, f"{scratch}/{root}").name(cleaning.CLEAN_NAMESPACE, "city_clean") for root in "ab"]
+    assert [spark.table(name).count() for name in names] == [1, 3]
+
+
+def test_a_stopped_replacement_leaves_the_table_whole(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.replace_table_as(spark.range(3), "clean", "t")
+    before = warehouse.table("clean", "t")
+    fails = spark.range(0, 8, 1, 4).selectExpr("if(id < 6, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace_table_as(fails, "clean", "t")
+    assert warehouse.table("clean", "t").count() == spark.table(warehouse.name("clean", "t")).count() == 3
+    warehouse.replace_table_as(before.union(before), "clean", "t")
+    assert warehouse.table("clean", "t").count() == spark.table(warehouse.name("clean", "t")).count() == 6
+    assert before.count() == 3  # whoever reads the earlier version reads on

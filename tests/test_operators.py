@@ -182,7 +182,7 @@ def test_order_with_copies_keeps_every_repeat_in_order(spark):
 
     rows = [(3.0, "a")] * 7 + [(5.0, "b")] * 2 + [(None, "c"), (4.0, "d")]
     df = spark.createDataFrame(rows, "t double, s string")
-    got = [tuple(r) for r in order_with_copies(df, [F.col("t").desc_nulls_last()], copies_per_chunk=3).collect()]
+    got = [tuple(r) for r in order_with_copies(df, [F.col("t").desc_nulls_last()]).collect()]
     assert got == [(5.0, "b")] * 2 + [(4.0, "d")] + [(3.0, "a")] * 7 + [(None, "c")]
 
 
@@ -202,7 +202,7 @@ def test_order_with_copies_spreads_a_hot_copy_group_over_tasks(spark):
 
     hot = spark.range(20_000).select(F.lit(1.0).alias("t"), F.lit("same").alias("s"))
     rare = spark.createDataFrame([(2.0, "x"), (0.5, "y")], "t double, s string")
-    ordered = order_with_copies(hot.unionByName(rare), [F.col("t").desc()], copies_per_chunk=1_000)
+    ordered = order_with_copies(hot.unionByName(rare), [F.col("t").desc()])
     # Adaptive execution would merge these few kilobytes into one partition, as it should for
     # tiny data; switch that off to see how the sort itself splits the rows.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -211,7 +211,7 @@ def test_order_with_copies_spreads_a_hot_copy_group_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(r["count"] for r in per_task) == 20_002
-    # The 20,000 identical rows are cut into 20 chunks that the range partitioner spreads out.
+    # The places where identical rows were read let the range partitioner split them.
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 20_000
     first = ordered.limit(3).collect()
     assert [tuple(r) for r in first] == [(2.0, "x"), (1.0, "same"), (1.0, "same")]

@@ -9,15 +9,16 @@ import pytest
 
 from tests.compare import assert_same_bag
 from thermograph.plans import aggregates, checked_run, cross_subject, csv_tables, releases, subqueries, views
-from thermograph.plans.cleaning import clean_city, subject_long_df, subject_long_job
+from thermograph.plans.cleaning import clean_city, clean_country_job, subject_long_df, subject_long_job
 from thermograph.plans.jobs import FailedChecks
 from thermograph.schemas import INDICATOR_SCHEMA, SUBJECTS
 from thermograph.sources.tables import RawTables
 from thermograph.sources.warehouse import Warehouse
 
 
-def test_stored_views_hold_all_rows_of_their_queries_and_follow_their_tables(spark, sf0001):
-    report = {r["view_name"]: r for r in views.publish_views(spark, sf0001).collect()}
+def test_stored_views_hold_all_rows_of_their_queries_and_follow_their_tables(spark, sf0001, scratch):
+    warehouse = Warehouse(spark, scratch)
+    report = {r["view_name"]: r for r in views.publish_views(spark, sf0001, warehouse=warehouse).collect()}
     # Each query publishes all its rows as a session view of the same name.
     aggregates.global_land_range(spark, sf0001)
     aggregates.major_city_avg(spark, sf0001)
@@ -35,23 +36,28 @@ def test_stored_views_hold_all_rows_of_their_queries_and_follow_their_tables(spa
         dates = [r["Date"] for r in query.select("Date").collect()]
         assert tuple(report[name])[1:] == (len(dates), min(dates, default=None), max(dates, default=None))
 
-    location = spark.sql("DESCRIBE EXTENDED modeled.global_month").where("col_name = 'Location'").first()["data_type"]
-    one = spark.table("modeled.global_month").where("LandMaxTemperature is not null").limit(1).toPandas()
-    rewritten = spark.createDataFrame(one, spark.table("modeled.global_month").schema)
-    Warehouse(spark, os.path.dirname(os.path.dirname(location))).replace_table_as(rewritten, "modeled", "global_month")
+    # Jobs with tables of their own leave the views alone, whatever their warehouse is.
+    rows = {name: later.table(f"default.{name}").count() for name in report}
+    clean_city(spark, sf0001, "1990-01-01").count()
+    other = Warehouse(spark, f"{scratch}-other")
+    clean_country_job(RawTables(spark, sf0001).country_temps, other, "1990-01-01")
+    assert {name: spark.newSession().table(f"default.{name}").count() for name in report} == rows
+
+    month = warehouse.table("modeled", "global_month").where("LandMaxTemperature is not null").limit(1)
+    warehouse.replace_table_as(month, "modeled", "global_month")  # a table rebuilt from its own rows
     assert spark.newSession().table("default.v_Global_Land_Temperature_Variations").count() == 1
 
 
 @pytest.mark.parametrize("tables", ["sf0001", "odd"])
-def test_checked_run_accounts_for_every_row(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    rows = {r["table_name"]: r for r in checked_run.checked_clean_run(spark, folder).collect()}
+def test_checked_run_accounts_for_every_row(spark, request, tables, scratch):
+    folder, warehouse = request.getfixturevalue(tables), Warehouse(spark, scratch)
+    rows = {r["table_name"]: r for r in checked_run.checked_clean_run(spark, folder, warehouse=warehouse).collect()}
     assert set(rows) == {"city_clean", "country_clean", "state_clean"}
     for r in rows.values():
         assert r["input_rows"] == r["early_rows"] + r["repeat_rows"] + r["output_rows"] > 0
     assert rows["city_clean"]["output_rows"] == clean_city(spark, folder).count()
     for name in ("city", "country", "state"):
-        assert 0 < spark.table(f"clean.{name}_trial").count() <= 20
+        assert 0 < warehouse.table("clean", f"{name}_trial").count() <= 20
 
 
 def test_a_failed_trial_holds_the_full_run_back(spark, sf0001, scratch):
@@ -63,8 +69,8 @@ def test_a_failed_trial_holds_the_full_run_back(spark, sf0001, scratch):
     warehouse.replace_table_as(raw.city_temps.limit(5).selectExpr("*", "1L as major_city"), "modeled", "city")
     with pytest.raises(FailedChecks):
         checked_run.checked_clean_job(warehouse)
-    assert not os.path.exists(warehouse.path("clean", "country_clean"))
-    assert os.path.exists(warehouse.path("checks", "trial_key_checks"))
+    assert not warehouse.exists("clean", "country_clean")
+    assert warehouse.exists("checks", "trial_key_checks")
 
 
 def test_csv_files_with_unknown_columns(spark, scratch):

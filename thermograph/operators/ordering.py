@@ -7,38 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of identical rows generated by one task when copies are expanded.
-COPIES_PER_CHUNK = 100_000
 
+def order_with_copies(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted by ``order``, then by every column, repeats kept, without hot sort keys.
 
-def order_with_copies(df: DataFrame, order: Sequence[Column | str], copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """``df`` sorted by ``order`` (then by every column), repeats kept, without hot sort keys.
-
-    A global sort range-partitions on its keys, and identical rows always fall into the same
-    range, so a large group of exact copies would be sorted by one task. Here:
-
-    1. copies are counted (a map-side combinable aggregate);
-    2. each count is cut into chunks of at most ``copies_per_chunk`` copies, and the chunks are
-       spread round-robin over the session's shuffle partitions (an explicit count, which
-       adaptive execution does not coalesce), so no task expands more than a share of a group;
-    3. every chunk is expanded back to its rows, each numbered by its copy index;
-    4. rows are sorted by ``order``, every column, then the copy index: identical rows now have
-       distinct sort keys, so the range partitioner can split a copy group over many tasks.
-
-    Row order within the result is the sort order; the multiset of rows is unchanged.
+    A global sort cuts the rows into ranges by their sort keys, and rows with equal keys always fall into the
+    same range, so one task would sort all copies of a row. The place where a row was read is therefore the last key.
+    Rows must come from files by selections and filters alone: a task that runs again then reads them at the same places.
     """
+    read_at = F.monotonically_increasing_id()
     columns = df.columns
-    spark = df.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunk = F.lit(copies_per_chunk).cast("bigint")
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    chunks = counted.withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("__n") - 1) / chunk).cast("bigint")))
-    )
-    chunks = chunks.withColumn("__m", F.least(chunk, F.col("__n") - F.col("__chunk") * chunk)).repartition(tasks)
-    rows = chunks.withColumn(
-        "__copy",
-        F.explode(F.sequence(F.col("__chunk") * chunk, F.col("__chunk") * chunk + F.col("__m") - 1)),
-    )
-    keys = list(order) + [F.col(c).asc_nulls_first() for c in columns] + [F.col("__copy")]
-    return rows.orderBy(*keys).select(*columns)
+    return df.withColumn("__read_at", read_at).orderBy(*order, *[F.col(c).asc_nulls_first() for c in columns], "__read_at").select(*columns)

@@ -11,7 +11,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from thermograph.operators.cleaning import after_cutoff, first_per_key, merge_first_per_key, unpivot_years
 from thermograph.plans.modeling import (
@@ -33,7 +32,7 @@ from thermograph.schemas import (
 )
 from thermograph.session import fresh_folder, join_path, run_id
 from thermograph.sources.tables import RawTables
-from thermograph.sources.warehouse import Warehouse, snapshot_stages
+from thermograph.sources.warehouse import Warehouse, snapshot_stages, working_warehouse
 
 # Order that decides which reading survives for a (dt, City) shared by several rows (namesakes in
 # other countries, or late corrections): the first by these columns, ascending, NULLs last.
@@ -84,7 +83,7 @@ CLEAN_NAMESPACE = "clean"
 
 
 def _workspace(spark: SparkSession, warehouse: Warehouse | None, label: str) -> Warehouse:
-    return warehouse if warehouse is not None else Warehouse(spark, fresh_folder(spark, label))
+    return warehouse if warehouse is not None else working_warehouse(spark, label)
 
 
 def keyed_records(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,18 +136,15 @@ def _read_city_clean_partitioned(warehouse: Warehouse, table: str) -> DataFrame:
 
 def _stored_city_clean(warehouse: Warehouse, table: str) -> DataFrame | None:
     """The stored clean city rows with their year, or None when the table does not exist yet."""
-    schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
-    try:
-        return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not warehouse.exists(CLEAN_NAMESPACE, table):
         return None
+    schema = T.StructType(CLEAN_CITY_SCHEMA.fields + [T.StructField(CITY_CLEAN_PARTITION, T.IntegerType())])
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(CLEAN_NAMESPACE, table))
 
 
 def _merges(warehouse: Warehouse, table: str):
     """The file system and the folder in which merges of the table wait until they are in place."""
-    path = warehouse.spark._jvm.org.apache.hadoop.fs.Path(warehouse.path(CLEAN_NAMESPACE, f"_{table}_merges"))
+    path = warehouse.spark._jvm.org.apache.hadoop.fs.Path(join_path(warehouse.root, CLEAN_NAMESPACE, f"_{table}_merges"))
     return path.getFileSystem(warehouse.spark._jsc.hadoopConfiguration()), path
 
 
@@ -226,8 +222,7 @@ def merge_city_clean(
     merged.write.parquet(merge.toString())
     _apply_merge(warehouse, table, merge.toString())
     files.delete(merge, True)  # made above, and now part of the table
-    warehouse.create_namespace(CLEAN_NAMESPACE)
-    warehouse.register(CLEAN_NAMESPACE, table, partitioned=True)
+    warehouse.register(CLEAN_NAMESPACE, table)
 
 
 def clean_city_job(

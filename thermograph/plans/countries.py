@@ -10,9 +10,8 @@ from thermograph.operators.cleaning import unpivot_years
 from thermograph.plans.cleaning import clean_country_df
 from thermograph.plans.modeling import MODELED_NAMESPACE
 from thermograph.schemas import TEMP
-from thermograph.session import fresh_folder
 from thermograph.sources.tables import RawTables
-from thermograph.sources.warehouse import Warehouse
+from thermograph.sources.warehouse import Warehouse, working_warehouse
 
 SMALL_WORDS = ["of", "the", "and"]
 LEAST_YEARS = 10
@@ -50,7 +49,7 @@ def matched_names(country_indicators: DataFrame, country_temps: DataFrame) -> Da
 def match_country_names(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the matches of country names as ``country_names``, for joins of the two subjects; return them."""
     raw = RawTables(spark, folder)
-    warehouse = warehouse or Warehouse(spark, fresh_folder(spark, "match_country_names"))
+    warehouse = warehouse or working_warehouse(spark, "match_country_names")
     warehouse.replace_table_as(matched_names(raw.country_indicators, raw.country_temps), MODELED_NAMESPACE, "country_names")
     return warehouse.table(MODELED_NAMESPACE, "country_names")
 

@@ -1,7 +1,7 @@
 """Join questions over the raw and modeled tables.
 
-Previews ("any 12") of joins that multiply rows keep at most 12 rows per key of the smaller side, which
-is all that 12 joined rows can need; Spark chooses the join. Top-12 questions are planned as a per-partition top-k (``TakeOrderedAndProject``)
+Previews ("any 12") join a few key values first and need the whole join only where these give too few
+rows. Top-12 questions are planned as a per-partition top-k (``TakeOrderedAndProject``)
 and carry a total order so ties are resolved the same way on every run.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.operators.joins import few_per_key
+from thermograph.operators.joins import preview_join
 from thermograph.plans.modeling import (
     city_readings_df,
     model_country_df,
@@ -27,25 +27,25 @@ TOP_ROWS = 12
 def raw_state_country_by_date(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` pairs of a state reading and a country reading of the same month (any country)."""
     raw = RawTables(spark, folder)
-    s = raw.state_temps.alias("s")
-    c = few_per_key(raw.country_temps.where(F.col(TEMP).isNotNull()).select("dt", TEMP), "dt", n).alias("c")
-    return (
-        s.join(c, F.col("s.dt") == F.col("c.dt"))
-        .select(
-            F.col("s.dt").alias("Date"),
-            F.col("s.State").alias("State"),
-            F.col(f"s.{TEMP}").alias("StateTemp"),
-            F.col(f"c.{TEMP}").alias("CountryTemp"),
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = left.alias("l"), right.where(F.col(TEMP).isNotNull()).alias("r")
+        return l.join(r, F.col("l.dt") == F.col("r.dt")).select(
+            F.col("l.dt").alias("Date"),
+            F.col("l.State").alias("State"),
+            F.col(f"l.{TEMP}").alias("StateTemp"),
+            F.col(f"r.{TEMP}").alias("CountryTemp"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.state_temps, raw.country_temps, ["dt"], pairs, n)
 
 
 def raw_city_country_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` low-uncertainty city readings beside any reading of their country (left join)."""
     raw = RawTables(spark, folder)
-    l = raw.city_temps.where(F.col(UNCERTAINTY) < 1).select("City", "Country", UNCERTAINTY).alias("l")
-    r = few_per_key(raw.country_temps.select("Country", UNCERTAINTY), "Country", n).alias("r")
+    # Every city row gives a pair at least, so n of them are enough.
+    l = raw.city_temps.where(F.col(UNCERTAINTY) < 1).select("City", "Country", UNCERTAINTY).limit(n).alias("l")
+    r = raw.country_temps.select("Country", UNCERTAINTY).alias("r")
     return (
         l.join(r, F.col("l.Country") == F.col("r.Country"), "left")
         .select(
@@ -137,35 +137,33 @@ def raw_state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS)
 def state_vs_country(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` modeled state readings beside their own country's reading of the same month."""
     raw = RawTables(spark, folder)
-    l = model_state_df(raw.state_temps).alias("l")
-    r = model_country_df(raw.country_temps).alias("r")
-    return (
-        l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
-        .select(
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = model_state_df(left).alias("l"), model_country_df(right).alias("r")
+        return l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country"))).select(
             F.col("l.dt").alias("Date"),
             F.col("l.State").alias("State"),
             F.col(f"l.{TEMP}").alias("StateTemp"),
             F.col(f"r.{TEMP}").alias("CountryTemp"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.state_temps, raw.country_temps, ["dt", "Country"], pairs, n)
 
 
 def city_country_low_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` modeled city readings with uncertainty below 1 beside their country's same-month reading."""
     raw = RawTables(spark, folder)
-    l = city_readings_df(raw.city_temps).where(F.col(UNCERTAINTY) < 1).alias("l")
-    r = model_country_df(raw.country_temps).alias("r")
-    return (
-        l.join(r, (F.col("l.Country") == F.col("r.Country")) & (F.col("l.dt") == F.col("r.dt")), "left")
-        .select(
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = city_readings_df(left).alias("l"), model_country_df(right).alias("r")
+        return l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")), "left").select(
             F.col("l.City").alias("City"),
             F.col("r.Country").alias("Country"),
             F.col(f"l.{UNCERTAINTY}").alias("CityTempUncertainty"),
             F.col(f"r.{UNCERTAINTY}").alias("CountryTempUncertainty"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.city_temps.where(F.col(UNCERTAINTY) < 1), raw.country_temps, ["dt", "Country"], pairs, n)
 
 
 def hottest_cities(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> DataFrame:
@@ -190,50 +188,47 @@ def hottest_cities(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> DataF
 def city_country_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` pairs of a modeled country reading and a city reading of that country and month."""
     raw = RawTables(spark, folder)
-    l = model_country_df(raw.country_temps).alias("l")
-    r = city_readings_df(raw.city_temps).alias("r")
-    return (
-        l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
-        .select(
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = model_country_df(left).alias("l"), city_readings_df(right).alias("r")
+        return l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country"))).select(
             F.col("l.dt").alias("Date"),
             F.col("r.City").alias("City"),
             F.col("l.Country").alias("Country"),
             F.col(f"r.{UNCERTAINTY}").alias("AvgCityTempUncertainty"),
             F.col(f"l.{UNCERTAINTY}").alias("AvgCountryTempUncertainty"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.country_temps, raw.city_temps, ["dt", "Country"], pairs, n)
 
 
 def country_vs_global_max(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` modeled country readings beside that month's global land maximum as a decimal."""
     raw = RawTables(spark, folder)
-    l = model_country_df(raw.country_temps).alias("l")
-    r = model_global_month_df(raw.global_temps).alias("r")
-    return (
-        l.join(r, F.col("l.dt") == F.col("r.dt"))
-        .select(
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = model_country_df(left).alias("l"), model_global_month_df(right).alias("r")
+        return l.join(r, F.col("l.dt") == F.col("r.dt")).select(
             F.col("l.dt").alias("Date"),
             F.col("l.Country").alias("Country"),
             F.col(f"l.{TEMP}").alias("CountryTemp"),
             F.col("r.LandMaxTemperature").alias("LandMaxTemperature"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.country_temps, raw.global_temps, ["dt"], pairs, n)
 
 
 def state_vs_global(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Any ``n`` modeled state readings beside that month's global land average."""
     raw = RawTables(spark, folder)
-    l = model_state_df(raw.state_temps).alias("l")
-    r = model_global_month_df(raw.global_temps).alias("r")
-    return (
-        l.join(r, F.col("l.dt") == F.col("r.dt"))
-        .select(
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        l, r = model_state_df(left).alias("l"), model_global_month_df(right).alias("r")
+        return l.join(r, F.col("l.dt") == F.col("r.dt")).select(
             F.col("l.dt").alias("Date"),
             F.col("l.State").alias("State"),
             F.col(f"l.{TEMP}").alias("StateTemp"),
             F.col("r.LandAverageTemperature").alias("GlobalTemp"),
         )
-        .limit(n)
-    )
+
+    return preview_join(raw.state_temps, raw.global_temps, ["dt"], pairs, n)

@@ -16,9 +16,8 @@ from thermograph.schemas import (
     SUBJECT_CODES,
     TEMP,
 )
-from thermograph.session import fresh_folder
 from thermograph.sources.tables import RawTables
-from thermograph.sources.warehouse import Warehouse
+from thermograph.sources.warehouse import Warehouse, working_warehouse
 
 CITY_COLUMNS = [f.name for f in CITY_SCHEMA.fields]
 
@@ -95,7 +94,7 @@ def _written(spark: SparkSession, warehouse: Warehouse, df: DataFrame, table: st
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None, label: str) -> Warehouse:
-    return warehouse if warehouse is not None else Warehouse(spark, fresh_folder(spark, label))
+    return warehouse if warehouse is not None else working_warehouse(spark, label)
 
 
 def model_country(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -12,8 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
-from thermograph.operators.ordering import order_with_copies
+from thermograph.plans.cleaning import best_city_rows, clean_city_df, clean_country_df, clean_state_df, written_once
 from thermograph.plans.modeling import model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
@@ -37,17 +36,18 @@ def least_uncertain_cities(
     few rows at the minimum take part.
     """
     raw = RawTables(spark, folder)
-    city = clean_city_df(raw.city_temps, raw.major_city_temps, cutoff)
-    lowest = city.where(F.col(TEMP).isNotNull()).agg(F.min(UNCERTAINTY)).scalar()
-    l = city.where(F.col(UNCERTAINTY) == lowest).select("City", "Country", UNCERTAINTY).alias("l")
-    r = clean_country_df(raw.country_temps, cutoff).select("Country", UNCERTAINTY).alias("r")
-    pairs = l.join(r, F.col("l.Country") == F.col("r.Country"), "left").select(
+    # Cleaned and written once, for the minimum and for the rows at it. The major flag plays no part.
+    city = written_once(best_city_rows(raw.city_temps, cutoff).select("dt", "City", "Country", UNCERTAINTY), "clean_uncertainties")
+    l = city.where(F.col(UNCERTAINTY) == city.agg(F.min(UNCERTAINTY)).scalar()).alias("l")
+    r = clean_country_df(raw.country_temps, cutoff).select("dt", "Country", UNCERTAINTY).alias("r")
+    pairs = l.join(r, F.col("l.Country") == F.col("r.Country"), "left")
+    # The months tell equal rows apart, so that no task has to sort all of them.
+    return pairs.orderBy("l.City", "r.Country", f"r.{UNCERTAINTY}", "l.dt", "r.dt").select(
         F.col("l.City").alias("City"),
         F.col("r.Country").alias("Country"),
         F.col(f"l.{UNCERTAINTY}").alias("CityTempUncertainty"),
         F.col(f"r.{UNCERTAINTY}").alias("CountryTempUncertainty"),
     )
-    return order_with_copies(pairs, ["City"])
 
 
 def more_uncertain_than_state_all(state: DataFrame, global_month: DataFrame, named_state: str) -> DataFrame:

@@ -26,49 +26,52 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def indicator_view(subject: str, label: str, alias: str, country: str | None = None) -> str:
+def indicator_view(clean: str, subject: str, label: str, alias: str, country: str | None = None) -> str:
     """Yearly values of one indicator beside the all-time mean temperature of the same country."""
     only = f"AND countryName = {text_literal(country)}" if country is not None else ""
     return f"""
         SELECT t.Country, i.Date, i.{alias}, t.AvgTemp
         FROM (
             SELECT countryName, dt AS Date, avg(statistic) AS {alias}
-            FROM clean.{subject}_long
+            FROM {clean}.{subject}_long
             WHERE metric = {text_literal(label)} {only}
             GROUP BY countryName, dt
         ) i
-        JOIN (SELECT Country, avg(AverageTemperature) AS AvgTemp FROM clean.country_clean GROUP BY Country) t
+        JOIN (SELECT Country, avg(AverageTemperature) AS AvgTemp FROM {clean}.country_clean GROUP BY Country) t
         ON i.countryName = t.Country
     """
 
 
-def view_queries(state: str, country: str) -> dict[str, str]:
-    """The SQL of each view. ``state`` sets the bar for uncertainty, ``country`` is the one whose population is shown."""
+def view_queries(modeled: str, clean: str, state: str, country: str) -> dict[str, str]:
+    """The SQL of each view over the databases ``modeled`` and ``clean``.
+
+    ``state`` sets the bar for uncertainty, ``country`` is the one whose population is shown.
+    """
     return {
-        "v_Global_Land_Temperature_Variations": """
+        "v_Global_Land_Temperature_Variations": f"""
             SELECT dt AS Date, LandAverageTemperature AS AvgLandTemp,
                    max(LandMaxTemperature) AS AvgLandMaxTemp, min(LandMinTemperature) AS AvgLandMinTemp
-            FROM modeled.global_month
+            FROM {modeled}.global_month
             WHERE LandAverageTemperature IS NOT NULL AND LandMaxTemperature IS NOT NULL AND LandMinTemperature IS NOT NULL
             GROUP BY dt, LandAverageTemperature
         """,
-        "v_Major_City_Temperature": """
+        "v_Major_City_Temperature": f"""
             SELECT City, dt AS Date, avg(AverageTemperature) AS AvgTemp,
                    avg(AverageTemperatureUncertainty) AS AvgTempUncertainty
-            FROM clean.city_clean
+            FROM {clean}.city_clean
             GROUP BY City, dt
             HAVING min(major_city) = 1
         """,
         "v_Higher_Uncertainty_than_Texas": f"""
             SELECT s.dt AS Date, s.State, max(s.AverageTemperature) AS StateTemp, max(g.LandAverageTemperature) AS GlobalTemp
-            FROM modeled.state s JOIN modeled.global_month g ON s.dt = g.dt
+            FROM {modeled}.state s JOIN {modeled}.global_month g ON s.dt = g.dt
             WHERE s.AverageTemperatureUncertainty >
-                  (SELECT max(AverageTemperatureUncertainty) FROM modeled.state WHERE State = {text_literal(state)})
+                  (SELECT max(AverageTemperatureUncertainty) FROM {modeled}.state WHERE State = {text_literal(state)})
             GROUP BY s.dt, s.State
         """,
-        "v_Male_Survival_To_65_Percentage": indicator_view("health", MALE_SURVIVAL_LABEL, "MaleSurvivalTo65Percent"),
-        "v_Crude_Death_Rate": indicator_view("life", DEATH_RATE_LABEL, "CrudeDeathRate"),
-        "v_Population_and_Temp_India": indicator_view("population", POPULATION_LABEL, "TotalPopulation", country),
+        "v_Male_Survival_To_65_Percentage": indicator_view(clean, "health", MALE_SURVIVAL_LABEL, "MaleSurvivalTo65Percent"),
+        "v_Crude_Death_Rate": indicator_view(clean, "life", DEATH_RATE_LABEL, "CrudeDeathRate"),
+        "v_Population_and_Temp_India": indicator_view(clean, "population", POPULATION_LABEL, "TotalPopulation", country),
     }
 
 
@@ -78,7 +81,8 @@ def publish_views_job(warehouse: Warehouse, state: str, country: str) -> DataFra
     One row per view: ``view_name``, ``row_count``, ``first_date`` and ``last_date`` (NULL without rows).
     The report is kept as table ``checks.published_views``.
     """
-    queries = view_queries(state, country)
+    databases = [f"`{warehouse.database(n)}`" for n in (MODELED_NAMESPACE, CLEAN_NAMESPACE)]
+    queries = view_queries(*databases, state, country)
     for name, query in queries.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW default.{name} AS {query}")
     later = warehouse.spark.newSession()
@@ -101,10 +105,11 @@ def publish_views(
     state: str = "Sunarulto",
     country: str = "Meridonia",
     cutoff: _dt.date | str = DEFAULT_CUTOFF,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Write the tables beneath the dashboard views, publish the views and report what each holds."""
     raw = RawTables(spark, folder)
-    warehouse = Warehouse(spark, fresh_folder(spark, "publish_views"))
+    warehouse = warehouse or Warehouse(spark, fresh_folder(spark, "publish_views"))
     warehouse.replace_table_as(model_global_month_df(raw.global_temps), MODELED_NAMESPACE, "global_month")
     warehouse.replace_table_as(model_state_df(raw.state_temps), MODELED_NAMESPACE, "state")
     write_city_clean(warehouse, clean_city_df(raw.city_temps, raw.major_city_temps, cutoff))

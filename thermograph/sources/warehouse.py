@@ -1,75 +1,106 @@
 """Writing tables, views and stage snapshots.
 
-A :class:`Warehouse` is a root folder holding one sub-folder per namespace (layer) and one Parquet
-dataset per table, registered in the session catalog so that tables can also be queried by name in
-Spark SQL. Writes are plain DataFrame writes:
+A :class:`Warehouse` is a root folder holding one sub-folder per namespace (layer) and one folder per
+table. A table's folder holds its versions, each a Parquet dataset. Writes are plain DataFrame writes:
 
-* ``create_table_as``   refuses to replace an existing table (``errorifexists``);
+* ``create_table_as``   refuses to replace an existing table;
 * ``replace_table_as``  rebuilds a table, so reruns replace instead of appending;
 * ``write_typed_table`` casts by field name to a declared schema, then replaces the table.
 
-Spark refuses to overwrite a table that the same query reads; callers that update a table from its
-own contents cut the lineage first (see ``thermograph.operators.cleaning.merge_first_per_key``).
+A replacement is written beside the version before it and counts from the moment Spark marks it as
+complete. A run that stops earlier leaves the table as it was. Earlier versions stay, so whoever reads one reads on,
+and a table may be rebuilt from its own contents.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thermograph.session import join_path, run_id
+from thermograph.session import fresh_folder, join_path, run_id
+
+# Tables that are written in place, such as those of streams, live in the version with number 0.
+_VERSION = re.compile(r"v(\d+)")
 
 
 class Warehouse:
-    """Path-based tables under ``root``: ``<root>/<namespace>/<table>``."""
+    """Tables under ``root``: ``<root>/<namespace>/<table>/<version>``.
+
+    With ``named``, Spark SQL reads each table by name, such as ``clean.city_clean``. The names belong to the
+    first warehouse of a catalog that uses them; another one gets names of its own (:meth:`name`).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, named: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.named = named
 
     # namespaces -----------------------------------------------------------------------------
+    def database(self, namespace: str) -> str:
+        """The catalog database of ``namespace``: of the same name unless another warehouse holds that."""
+        if self.spark.catalog.databaseExists(namespace):
+            location = self.spark.catalog.getDatabase(namespace).locationUri
+            if urlsplit(location).path.rstrip("/") != urlsplit(join_path(self.root, namespace)).path:
+                return f"{namespace}_{zlib.crc32(self.root.encode()):08x}"
+        return namespace
+
+    def name(self, namespace: str, table: str) -> str:
+        """The name under which Spark SQL reads the table."""
+        return f"`{self.database(namespace)}`.`{table}`"
+
     def create_namespace(self, name: str) -> str:
-        """Create namespace ``name`` (a catalog database at ``<root>/<name>``) if missing."""
+        """Create namespace ``name`` if missing, with its catalog database in a named warehouse."""
         location = join_path(self.root, name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        if self.named:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(name)}` LOCATION '{location}'")
         return location
 
+    # tables ---------------------------------------------------------------------------------
+    def versions(self, namespace: str, table: str) -> dict[int, bool]:
+        """The numbers of the table's versions, each with whether it was written in full."""
+        home = self.spark._jvm.org.apache.hadoop.fs.Path(join_path(self.root, namespace, table))
+        files = home.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = {}
+        for status in files.listStatus(home) if files.exists(home) else []:
+            number = _VERSION.fullmatch(status.getPath().getName())
+            if number:
+                found[int(number[1])] = files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        return found
+
+    def exists(self, namespace: str, table: str) -> bool:
+        return any(self.versions(namespace, table).values())
+
     def path(self, namespace: str, table: str) -> str:
-        return join_path(self.root, namespace, table)
+        """The folder of the table's current version: the last complete one."""
+        current = max((n for n, complete in self.versions(namespace, table).items() if complete), default=0)
+        return join_path(self.root, namespace, table, f"v{current}")
 
-    # tables ---------------------------------------------------------------------------------
-    def _write(self, df: DataFrame, namespace: str, table: str, mode: str, partition_by=None) -> str:
+    def replace_table_as(self, df: DataFrame, namespace: str, table: str, partition_by=None) -> str:
+        """Write ``df`` as the table's whole new contents (a repeatable rebuild)."""
         self.create_namespace(namespace)
-        target = self.path(namespace, table)
-        # Static: a replaced table keeps none of its earlier partitions, whatever the session's setting.
-        writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(target)
-        self.register(namespace, table, bool(partition_by))
+        target = join_path(self.root, namespace, table, f"v{max(self.versions(namespace, table), default=0) + 1}")
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(target)
+        self.register(namespace, table)
         return target
 
-    def register(self, namespace: str, table: str, partitioned: bool = False) -> None:
-        """Point the table's catalog name at its files in this warehouse, with all their partitions.
-
-        The catalog entry is made anew; the files belong to the folder and stay as they are.
-        """
-        qualified = f"`{namespace}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(namespace, table)}'")
-        if partitioned:
-            self.spark.catalog.recoverPartitions(f"{namespace}.{table}")
-
     def create_table_as(self, df: DataFrame, namespace: str, table: str, partition_by=None) -> str:
         """Write ``df`` as a new table; fail if the table already exists."""
-        return self._write(df, namespace, table, "errorifexists", partition_by)
+        if self.exists(namespace, table):
+            raise FileExistsError(f"table {namespace}.{table} exists in {self.root}")
+        return self.replace_table_as(df, namespace, table, partition_by)
 
-    def replace_table_as(self, df: DataFrame, namespace: str, table: str, partition_by=None) -> str:
-        """Write ``df`` as the table's whole new contents (a repeatable rebuild)."""
-        return self._write(df, namespace, table, "overwrite", partition_by)
+    def register(self, namespace: str, table: str) -> None:
+        """Let the table's catalog name read its current version. The name changes over in one step."""
+        if self.named:
+            self.create_namespace(namespace)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(namespace, table)} AS SELECT * FROM parquet.`{self.path(namespace, table)}`")
 
     def write_typed_table(
         self, df: DataFrame, namespace: str, table: str, schema: T.StructType, partition_by=None
@@ -88,6 +119,11 @@ class Warehouse:
         return name
 
 
+def working_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A warehouse for one run in the shared working folder; its tables take no catalog names."""
+    return Warehouse(spark, fresh_folder(spark, label), named=False)
+
+
 def write_records_text(df: DataFrame, path: str) -> str:
     """Dump rows as JSON lines, one record per line, NULL fields kept; replaces ``path``."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from thermograph.operators.cleaning import unpivot_years
 from thermograph.plans.modeling import subject_wide_df
 from thermograph.schemas import INDICATOR_SCHEMA, LONG_SCHEMA, SUBJECTS
-from thermograph.session import fresh_folder, join_path
+from thermograph.session import join_path
 from thermograph.sources.tables import exact_glob, table_path
-from thermograph.sources.warehouse import Warehouse
+from thermograph.sources.warehouse import Warehouse, working_warehouse
 
 STREAM_NAMESPACE = "clean"
 BATCH_COLUMN = "batch_id"
@@ -75,7 +75,7 @@ def read_indicator_long_tables(spark: SparkSession, warehouse: Warehouse) -> Dat
 
 def stream_indicator_long(spark: SparkSession, folder: str) -> DataFrame:
     """Run the unpivot stream over the indicator rows of ``folder`` until caught up; return all long rows."""
-    warehouse = Warehouse(spark, fresh_folder(spark, "stream_indicator_long"))
+    warehouse = working_warehouse(spark, "stream_indicator_long")
     query = start_indicator_long_stream(
         spark, exact_glob(table_path(folder, "country_indicators")), warehouse, join_path(warehouse.root, "_stream_checkpoint")
     )
