@@ -30,6 +30,8 @@ FILE_BYTES = 16_000_000
 REMEMBERED = 600_000
 LONGEST_REMEMBERED = 40
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+# Up to this many files, their first places (about 30 bytes each) are sent to every task; more are joined by a shuffle.
+MOST_SENT = 1_000_000
 _END = struct.Struct("<QQB")  # where the index begins, documents without an id, bytes per token id
 _MARK = "TOKENS1\n"  # the writer puts it behind every row, and a file is one row
 
@@ -169,5 +171,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     within, over = Window.partitionBy("part").orderBy("number"), Window.orderBy("part")
     parts = sizes.groupBy("part").agg(F.sum("tokens").alias("all")).select("part", (F.sum("all").over(over) - F.col("all")).alias("before"))
     firsts = sizes.select("part", "number", (F.sum("tokens").over(within) - F.col("tokens")).alias("inner")).join(parts, "part")
+    firsts = F.broadcast(firsts) if sizes.count() <= MOST_SENT else firsts
     placed = files.select("part", "number", "content").join(firsts, ["part", "number"])
     return placed.select((F.col("before") + F.col("inner")).alias("first"), "content").mapInArrow(documents, DOCUMENTS)
