@@ -31,6 +31,7 @@ BEFORE, AFTER = r"(?<![\p{L}\p{M}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
 TERM = BEFORE + r"\p{L}[\p{L}\p{M}\p{N}]*+(?:['-][\p{L}\p{M}\p{N}]++)*+"
 # Words of one or two letters are names only where they are not in lower case.
 PARTICLE = r"^\p{Ll}\p{Ll}?$"
+BLOCK = 64
 LEAST_TEXTS = 3
 DISCLOSURE = 0.9
 
@@ -47,6 +48,16 @@ def valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def blocks(values: Column) -> Column:
+    """``values`` in order, cut into arrays of up to :data:`BLOCK`.
+
+    A fold that collects its results copies them at every step. Folding blocks one by one keeps those copies
+    short, so that time grows with the number of values and not with its square.
+    """
+    starts = lambda all: F.sequence(F.lit(0), F.floor((F.size(all) - 1) / BLOCK).cast("int"))
+    return let(values, lambda all: F.transform(starts(all), lambda k: F.slice(all, k * BLOCK + 1, BLOCK)))
+
+
 def matches(text: Column, pattern: Column, kind: Column, order: int, test=lambda match: F.lit(True)) -> Column:
     """Spans of the leftmost matches of ``pattern`` that do not overlap and pass ``test``.
 
@@ -59,15 +70,20 @@ def matches(text: Column, pattern: Column, kind: Column, order: int, test=lambda
     def placed(found: Column) -> Column:
         gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
         lengths = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-        begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
         def step(state: Column, x: Column) -> Column:
             start = state["at"] + x["gap"]
             end = start + F.length(x["match"])
             made = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), kind.alias("kind"), x["match"].alias("value")).cast(span)
             return F.struct(end.alias("at"), F.when(test(x["match"]), F.concat(state["spans"], F.array(made))).otherwise(state["spans"]).alias("spans"))
 
-        return F.aggregate(lengths, begin, step)["spans"]
+        def spans(block: Column, begin: Column) -> Column:
+            return F.aggregate(block, F.struct(begin.alias("at"), none.alias("spans")), step)["spans"]
+
+        def begins(parts: Column) -> Column:
+            sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda n, x: n + x["gap"] + F.length(x["match"])))
+            return F.aggregate(sizes, F.array(F.lit(0)), lambda all, n: F.concat(all, F.array(F.element_at(all, -1) + n)))
+
+        return let(blocks(lengths), lambda parts: F.flatten(F.zip_with(parts, F.slice(begins(parts), 1, F.size(parts)), spans)))
 
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) == 0, none).otherwise(placed(found)))
 
@@ -151,13 +167,23 @@ def personal_data(df: DataFrame, id: str = "doc_id", column: str = "text", thres
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, as in ``[email]``; terms are taken out."""
 
-    def step(state: Column, s: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        label = F.when((s["start"] < state["at"]) | (s["kind"] == "term"), "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], kept, label).alias("out"))
+    def mask_block(done: Column, block: Column) -> Column:
+        """Adds the text up to the end of the block's last span, cut out of the whole text once."""
+        begin = done["at"]
+        end = F.greatest(begin, F.array_max(F.transform(block, lambda s: s["end"])))
+        piece = F.substring(text, begin + 1, end - begin)
+
+        def step(state: Column, s: Column) -> Column:
+            kept = F.substring(state["piece"], state["at"] - begin + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            label = F.when((s["start"] < state["at"]) | (s["kind"] == "term"), "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+            return F.struct(state["piece"].alias("piece"), F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], kept, label).alias("out"))
+
+        masked_piece = F.aggregate(block, F.struct(piece.alias("piece"), begin.alias("at"), F.lit("").alias("out")), step)["out"]
+        return F.struct(end.alias("at"), F.concat(done["pieces"], F.array(masked_piece)).alias("pieces"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, begin, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    rest = lambda done: F.concat(F.array_join(done["pieces"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(blocks(spans), nothing, mask_block, rest))
 
 
 def sanitised(df: DataFrame, id: str = "doc_id", column: str = "text", threshold: float = DISCLOSURE) -> DataFrame:
