@@ -7,6 +7,7 @@ where such tiles cover most of its words. Case and punctuation are ignored.
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from collections.abc import Iterator
 
@@ -96,32 +97,42 @@ def suspects(df: DataFrame, bits: np.ndarray, id: str, column: str) -> DataFrame
     )
 
 
-def tiles(item: np.ndarray, passages: np.ndarray, least: int = TILE_WORDS) -> list[int]:
-    """Lengths of the greedy tiles of ``item`` in ``passages``: longest first, none overlapping, none under ``least``.
+def common_runs(item: np.ndarray, passages: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """Where ``least`` words or more of both texts agree: places in each and the number of words, as long as possible.
 
-    Hashes of ``least`` words (Karp-Rabin) tell where a match can begin; it is then extended word by
-    word over what no earlier tile has marked.
+    Hashes of ``least`` words (Karp-Rabin) tell where they agree. Places that follow each other in both
+    texts are carried along as one run, so texts that repeat themselves give few runs.
     """
-    a, b = item.tolist(), passages.tolist()
     places: dict[int, list[int]] = {}
     for j, h in enumerate(runs(passages.view(np.uint64), least).tolist()):
         places.setdefault(h, []).append(j)
-    seeds = [(i, j) for i, h in enumerate(runs(item.view(np.uint64), least).tolist()) for j in places.get(h, ())]
-    free_a, free_b, out = [True] * len(a), [True] * len(b), []
-    while seeds:
-        matches = []
-        for i, j in seeds:
-            n = 0
-            while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] != 0 and free_a[i + n] and free_b[j + n]:
-                n += 1
-            if n >= least:
-                matches.append((n, i, j))
-        longest = max(matches, default=(0,))[0]
-        for n, i, j in matches:
-            if n == longest and all(free_a[i : i + n]) and all(free_b[j : j + n]):
-                free_a[i : i + n] = free_b[j : j + n] = [False] * n
-                out.append(n)
-        seeds = [(i, j) for _, i, j in matches]
+    going: dict[int, int] = {}  # the last place of each run in the passages, and where it began in the item
+    for i, h in enumerate([*runs(item.view(np.uint64), least).tolist(), None]):
+        following = {j: going.pop(j - 1, i) for j in places.get(h, ())}
+        for j, begin in going.items():
+            yield begin, j - (i - 1 - begin), i - 1 - begin + least
+        going = following
+
+
+def tiles(item: np.ndarray, passages: np.ndarray, least: int = TILE_WORDS) -> list[int]:
+    """Lengths of the greedy tiles of ``item`` in ``passages``: longest first, none overlapping, none under ``least``.
+
+    Runs wait in the order of their length. One that earlier tiles have cut returns its free parts to the queue.
+    """
+    waiting = [(-n, i, j) for i, j, n in common_runs(item, passages, least)]
+    heapq.heapify(waiting)
+    used_a, used_b, out = np.zeros(len(item), bool), np.zeros(len(passages), bool), []
+    while waiting and len(item) - sum(out) >= least:
+        n, i, j = heapq.heappop(waiting)
+        used = used_a[i : i - n] | used_b[j : j - n]
+        if not used.any():
+            used_a[i : i - n] = used_b[j : j - n] = True
+            out.append(-n)
+            continue
+        ends = [-1, *np.flatnonzero(used).tolist(), -n]
+        for before, after in zip(ends, ends[1:]):
+            if after - before > least:
+                heapq.heappush(waiting, (before + 1 - after, i + before + 1, j + before + 1))
     return out
 
 
