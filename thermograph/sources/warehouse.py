@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,9 +135,10 @@ def snapshot_stages(stages: Mapping[str, DataFrame], base: str, stamp: str | Non
     """Dump each stage of a job as JSON lines under ``<base>/<run time>/<stage>``.
 
     Stages are written independently from their own plans (Parquet scans are cheap to repeat), so
-    nothing is cached and a lost executor only recomputes its own partitions.
+    nothing is cached and a lost executor only recomputes its own partitions. Their jobs run at the same time, so that
+    one stage's last tasks leave no cores idle.
     """
     folder = join_path(base, stamp or run_id())
-    for name, df in stages.items():
-        write_records_text(df, join_path(folder, name))
+    with ThreadPoolExecutor(len(stages)) as jobs:
+        list(jobs.map(lambda name: write_records_text(stages[name], join_path(folder, name)), stages))
     return folder
