@@ -240,6 +240,21 @@ def test_shards_are_even_and_keep_equal_texts(spark, docs, none):
     assert sorted(Counter(r.shard for r in sharding.balanced_shards(same, 4).collect()).values()) == [2, 2, 3, 3]
 
 
+def test_propagation_splits_fewer_groups_than_there_are_shards(spark):
+    rng = np.random.default_rng(8)
+    sizes = [200, *rng.integers(1, 12, 150).tolist()]  # one group is larger than a shard
+    rows = [(i, f"text {g}") for i, g in enumerate(g for g, size in enumerate(sizes) for _ in range(size))]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    placed = {r.doc_id: (r.shard, r.slot) for r in sharding.balanced_shards(df, 10).collect()}
+    assert placed == {r.doc_id: (r.shard, r.slot) for r in sharding.balanced_shards(df.repartition(3), 10).collect()}
+    loads = Counter(shard for shard, _ in placed.values())
+    assert len(placed) == len(rows) and max(loads.values()) - min(loads.values()) <= 1
+    where = {}
+    for i, text in rows:
+        where.setdefault(text, set()).add(placed[i][0])
+    assert sum(len(shards) > 1 for shards in where.values()) < 10
+
+
 def test_equal_texts_share_a_shard_where_no_text_is_alone(spark):
     twice = spark.createDataFrame([(i, f"text {i % 96}", None, None) for i in range(192)], SCHEMA)
     rows = sharding.balanced_shards(twice, 24).collect()

@@ -1,11 +1,9 @@
-"""Sharding: documents with equal texts share a shard while shards stay equally large.
+"""Sharding by balanced label propagation: documents with equal texts gather in one shard while shards stay equally large.
 
-Groups of equal texts are placed whole, the largest first, evenly over the room that the shards have
-left; documents without copies come last and fill the gaps. A group is split only where no shard has
-room for all of it, and then fills a shard up, so fewer groups than there are shards are ever split.
-Every shard ends with its exact share: counts differ by one at most.
-
-Only the number of groups of each size is needed to plan this, never single groups or documents.
+Every linked document starts with a shard of its own. In each round a group of equal texts moves to the shard that most
+of its documents are in, among those with room for all of them; a shard takes in groups up to its quota, and the others
+try again with what room is left. Groups that fit nowhere whole are fewer than the shards. They are
+split, and documents without copies fill the gaps, so that the shards' counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -42,6 +40,31 @@ def dealt(groups: dict[int, int], quotas: list[int]) -> dict[int, list[tuple[int
     return out
 
 
+def propagated(groups: DataFrame, room: list[int], total: int) -> tuple[DataFrame, DataFrame]:
+    """Moves whole groups into shards with room for them: ``group`` and ``shard`` of those moved, and the groups left over.
+
+    ``groups`` has ``group``, ``members`` and ``votes``, the shards of its documents with the most frequent first.
+    ``room`` is what each shard can take in and is brought up to date.
+    """
+    settled = groups.select("group", F.lit(0).alias("shard")).limit(0)
+    while not groups.isEmpty():
+        rooms = F.array(*map(F.lit, room))
+        fits = lambda shard: F.get(rooms, shard) >= F.col("members")
+        elsewhere = F.filter(F.sequence(F.lit(0), F.lit(len(room) - 1)), fits)
+        # Where no vote can be followed, groups spread over all shards that have room, differently in each round.
+        spread = F.get(elsewhere, F.pmod(F.xxhash64("group", *map(F.lit, room)), F.greatest(F.size(elsewhere), F.lit(1))).cast("int"))
+        wishes = groups.withColumn("shard", F.coalesce(F.get(F.filter("votes", fits), 0), spread))
+        queued = running_totals(wishes.where("shard IS NOT NULL"), "shard", [F.col("group")], {"before": F.col("members")}, total)
+        moved = stored(queued.where(F.col("before") + F.col("members") <= F.get(rooms, F.col("shard"))).select("group", "shard", "members"), "moved")
+        taken = {row["shard"]: row["n"] for row in moved.groupBy("shard").agg(F.sum("members").alias("n")).collect()}
+        if not taken:
+            break
+        room[:] = [r - taken.get(shard, 0) for shard, r in enumerate(room)]
+        settled = settled.union(moved.select("group", "shard"))
+        groups = stored(groups.join(moved.select("group"), "group", "left_anti"), "groups")
+    return settled, groups
+
+
 def balanced_shards(df: DataFrame, shards: int, id: str = "doc_id", column: str = "text") -> DataFrame:
     """One row per row of ``df``: ``id``, ``size``, ``text_crc32``, ``shard`` from 0 and ``slot``, its place there.
 
@@ -57,17 +80,24 @@ def balanced_shards(df: DataFrame, shards: int, id: str = "doc_id", column: str
     total = items.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     order = [F.col("id"), F.col("hash"), F.col("crc")]
-    groups = stored(items.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "groups")
-    sizes = {row["members"]: row["n"] for row in groups.groupBy("members").agg(F.count(F.lit(1)).alias("n")).toLocalIterator()}
+    first = F.pmod(F.xxhash64("id", "hash"), F.lit(shards)).cast("int").alias("label")
+    labels = items.groupBy("group", first).agg(F.count(F.lit(1)).alias("n"))
+    votes = F.transform(F.reverse(F.array_sort(F.collect_list(F.struct("n", "label")))), lambda v: v["label"])
+    groups = stored(labels.groupBy("group").agg(F.sum("n").alias("members"), votes.alias("votes")), "groups")
+    settled, left = propagated(groups.where("members > 1"), quotas, total)
+
+    # The rest fills the room that is left: split groups, then documents without copies.
+    rest = left.select("group", "members").union(groups.where("members = 1").select("group", "members"))
+    sizes = {row["members"]: row["n"] for row in rest.groupBy("members").agg(F.count(F.lit(1)).alias("n")).toLocalIterator()}
     ranges = df.sparkSession.createDataFrame(list(dealt(sizes, quotas).items()), "members bigint, ranges array<struct<end:bigint,shard:int>>")
     # Groups of a size are numbered, then the documents of each group that has copies.
-    numbered = running_totals(groups, "members", [F.col("group")], {"before": F.col("members")}, total).join(F.broadcast(ranges), "members")
-    linked = items.join(groups.where("members > 1").select("group"), "group")
-    copies = running_totals(linked, "group", order, {"number": F.lit(1)}, total).join(numbered.where("members > 1"), "group")
-    alone = items.join(numbered.where("members = 1"), "group").withColumn("number", F.lit(0))
+    ordered = running_totals(rest, "members", [F.col("group")], {"before": F.col("members")}, total).join(F.broadcast(ranges), "members")
+    linked = items.join(left.select("group"), "group")
+    copies = running_totals(linked, "group", order, {"number": F.lit(1)}, total).join(ordered.where("members > 1"), "group")
+    alone = items.join(ordered.where("members = 1"), "group").withColumn("number", F.lit(0))
     keep = ["id", "size", "crc", "hash", "before", "number", "ranges"]
-    placed = copies.select(*keep).union(alone.select(*keep))
     shard = F.filter("ranges", lambda r: r["end"] > F.col("before") + F.col("number"))[0]["shard"]
-    whole = stored(placed.select("id", "size", "crc", "hash", shard.alias("shard")), "sharding")
+    filled = copies.select(*keep).union(alone.select(*keep)).select("id", "size", "crc", "hash", shard.alias("shard"))
+    whole = stored(items.join(settled, "group").select("id", "size", "crc", "hash", "shard").union(filled), "sharding")
     slots = running_totals(whole, "shard", order, {"slot": F.lit(1)}, total)
     return slots.select(F.col("id").alias(id), "size", F.col("crc").alias("text_crc32"), "shard", F.col("slot").cast("bigint"))
