@@ -31,7 +31,7 @@ def years_since(start: _dt.date, date: str = "dt") -> Column:
 
 
 def learned(months: DataFrame, start: _dt.date) -> DataFrame:
-    """Per place and calendar month: its ``mean`` temperature, the mean time ``at`` of its readings, both trends and the place's ``noise``.
+    """Per place and calendar month: its ``mean`` temperature, the mean time ``at`` of its readings, both trends and the place's ``noise`` around its own.
 
     Trends are the least-squares slopes of temperatures against time within calendar months.
     """
@@ -59,7 +59,7 @@ def learned(months: DataFrame, start: _dt.date) -> DataFrame:
         *PLACE, "month",
         F.coalesce(own["mean"], "place_mean").alias("mean"), F.coalesce(own["at"], "place_at").alias("at"),
         slope(F.col("tv"), F.col("tt")).alias("own_trend"), common.alias("common_trend"),
-        F.sqrt(F.col("vv") / F.col("months")).alias("noise"),
+        F.sqrt(F.greatest(F.col("vv") - slope(F.col("tv"), F.col("tt")) * F.col("tv"), F.lit(0.0)) / F.col("months")).alias("noise"),
     )
 
 

@@ -64,14 +64,15 @@ class Warehouse:
 
     # tables ---------------------------------------------------------------------------------
     def versions(self, namespace: str, table: str) -> dict[int, bool]:
-        """The numbers of the table's versions, each with whether it was written in full."""
+        """The numbers of the table's versions, each with whether it was written in full (one written in place always counts)."""
         home = self.spark._jvm.org.apache.hadoop.fs.Path(join_path(self.root, namespace, table))
         files = home.getFileSystem(self.spark._jsc.hadoopConfiguration())
         found = {}
         for status in files.listStatus(home) if files.exists(home) else []:
             number = _VERSION.fullmatch(status.getPath().getName())
             if number:
-                found[int(number[1])] = files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                done = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                found[int(number[1])] = number[1] == "0" or files.exists(done)
         return found
 
     def exists(self, namespace: str, table: str) -> bool:
