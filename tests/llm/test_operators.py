@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from thermograph.llm import contamination, licences, mixing, passages, privacy, quality, sharding, simhash, url_rules, warc
 from thermograph.llm.automaton import SuffixAutomaton
@@ -224,6 +225,12 @@ def test_close_fingerprints_match_brute_force(spark, monkeypatch, block):
     assert {v: found.get(v, v) for v in values} == group
 
 
+def test_fingerprints_are_filed_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FILED", 10)
+    links = simhash.close_links(spark.range(95).select(F.xxhash64("id").alias("fingerprint")))
+    assert "hashpartitioning(fingerprint#" in (plan := links._jdf.queryExecution().toString()) and ", 10), REPARTITION_BY_NUM" in plan
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(1).permutation(60).tolist()
     links = spark.createDataFrame([(a, b) for a, b in zip(order, order[1:])] + [(100, 101)], "a bigint, b bigint")

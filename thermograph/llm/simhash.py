@@ -26,6 +26,8 @@ from thermograph.llm.tables import stored, whole_rows
 SEED = 42
 # Largest number of fingerprints that are compared with each other at once; longer lists are compared block by block.
 BLOCK = 2_048
+# Fingerprints that one task files under their keys, of which each has 66 at the default distance.
+FILED = 16_384
 WHOLE = 2
 
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -121,7 +123,9 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
                 keys, sides, owners = variants(values, distance)
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(sides.astype(np.int32)), pa.array(owners.view(np.int64))], ["key", "side", "fingerprint"])
 
-    keys = prints.select("fingerprint").mapInArrow(filed, "key bigint, side int, fingerprint bigint")
+    # Fingerprints take few bytes but have many keys, so they are dealt to tasks by their number instead of their size.
+    tasks = max(1, -(-prints.count() // FILED))
+    keys = prints.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(filed, "key bigint, side int, fingerprint bigint")
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("side").alias("least"), F.max("side").alias("most"))
     shared = sizes.where((F.col("n") > 1) & ((F.col("least") == WHOLE) | (F.col("least") < F.col("most"))))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
