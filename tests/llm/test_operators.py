@@ -231,6 +231,11 @@ def test_fingerprints_are_filed_by_tasks_of_bounded_size(spark, monkeypatch):
     assert "hashpartitioning(fingerprint#" in (plan := links._jdf.queryExecution().toString()) and ", 10), REPARTITION_BY_NUM" in plan
 
 
+def test_shared_keys_are_not_sent_to_every_task(spark):
+    links = simhash.close_links(spark.range(95).select(F.xxhash64("id").alias("fingerprint")))
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().toString()
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(1).permutation(60).tolist()
     links = spark.createDataFrame([(a, b) for a, b in zip(order, order[1:])] + [(100, 101)], "a bigint, b bigint")

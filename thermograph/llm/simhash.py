@@ -129,8 +129,9 @@ def close_links(prints: DataFrame, distance: int = 3) -> DataFrame:
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("side").alias("least"), F.max("side").alias("most"))
     shared = sizes.where((F.col("n") > 1) & ((F.col("least") == WHOLE) | (F.col("least") < F.col("most"))))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    # The hint keeps Spark from sending the shared keys to every task: it guesses their size from that of the fingerprints.
     dealt = (
-        keys.join(shared.select("key", blocks.alias("blocks")), "key")
+        keys.join(shared.select("key", blocks.alias("blocks")).hint("merge"), "key")
         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "side", "fingerprint")
