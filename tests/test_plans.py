@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 
 import pytest
 
 from thermograph.plans import aggregates, checks, climate, cross_subject, exploration, joins, subqueries
+from thermograph.plans.anomalies import place_months
 from thermograph.plans.cleaning import clean_city_df
+from thermograph.schemas import CITY_SCHEMA
 from thermograph.sources.tables import RawTables
 
 MODULES = (exploration, joins, aggregates, subqueries, cross_subject, climate, checks)
@@ -56,3 +59,11 @@ def test_city_cleaning_combines_map_side_before_the_exchange(spark, sf0001):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(dt" in line)
     # The partial aggregate sits below (after, in the printed tree) the exchange on (dt, City).
     assert any("partial_min" in line for line in lines[exchange:])
+
+
+@pytest.mark.parametrize("step,by", [(place_months, "City")])
+def test_readings_move_once(spark, step, by):
+    values = {"dt": dt.date(2000, 1, 1), "AverageTemperature": 1.0, "AverageTemperatureUncertainty": 0.5, "City": "A", "Country": "B", "Latitude": "1N", "Longitude": "1E"}
+    plan = _plan(step(spark.createDataFrame([values], CITY_SCHEMA)))
+    exchanges = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(exchanges) == 1 and f"hashpartitioning({by}#" in exchanges[0]
