@@ -23,7 +23,7 @@ from thermograph.plans.modeling import model_city_df
 from thermograph.schemas import CITY_SCHEMA, INDICATOR_SCHEMA, YEAR_COLUMNS
 from thermograph.sources.csv import load_csv_by_position, load_csv_inferred
 from thermograph.sources.tables import RawTables
-from thermograph.sources.warehouse import Warehouse, write_records_text
+from thermograph.sources.warehouse import Warehouse, snapshot_stages, write_records_text
 from thermograph.streaming.city import start_clean_city_stream
 from thermograph.streaming.indicators import read_indicator_long_tables, start_indicator_long_stream
 
@@ -293,3 +293,10 @@ def test_a_stopped_replacement_leaves_the_table_whole(spark, scratch):
     warehouse.replace_table_as(before.union(before), "clean", "t")
     assert warehouse.table("clean", "t").count() == spark.table(warehouse.name("clean", "t")).count() == 6
     assert before.count() == 3  # whoever reads the earlier version reads on
+
+
+def test_stages_are_dumped_compressed(spark, scratch):
+    folder = snapshot_stages({"input": spark.range(3)}, scratch)
+    files = [name for name in os.listdir(os.path.join(folder, "input")) if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert sorted(r.id for r in spark.read.json(os.path.join(folder, "input")).collect()) == [0, 1, 2]
