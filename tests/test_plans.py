@@ -8,7 +8,7 @@ import inspect
 import pytest
 
 from thermograph.plans import aggregates, checks, climate, cross_subject, exploration, joins, subqueries
-from thermograph.plans.anomalies import place_months
+from thermograph.plans.anomalies import complete_series, place_months
 from thermograph.plans.cleaning import clean_city_df
 from thermograph.schemas import CITY_SCHEMA
 from thermograph.sources.tables import RawTables
@@ -67,3 +67,22 @@ def test_readings_move_once(spark, step, by):
     plan = _plan(step(spark.createDataFrame([values], CITY_SCHEMA)))
     exchanges = [line for line in plan.splitlines() if "Exchange " in line]
     assert len(exchanges) == 1 and f"hashpartitioning({by}#" in exchanges[0]
+
+
+@pytest.fixture()
+def large_joins(spark):
+    """Joins are planned as for tables that are too large to send to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _moves(df) -> int:
+    return sum("Exchange hashpartitioning" in line for line in _plan(df).splitlines())
+
+
+def test_completed_series_moves_readings_once_for_all_uses(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    assert "REPARTITION_BY_COL" not in _plan(complete_series(raw.city_temps, raw.country_temps))
