@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermograph.operators.cleaning import after_cutoff, first_per_key, merge_first_per_key, unpivot_years
 from thermograph.operators.quality import check_foreign_key, check_primary_key, key_report, ForeignKey
-from thermograph.plans.cleaning import CITY_FIRST_ROW_ORDER, CITY_KEY, clean_city_df
+from thermograph.plans.cleaning import CITY_FIRST_ROW_ORDER, CITY_KEY, clean_city_df, with_new_readings
 from thermograph.plans.cross_subject import indicator_vs_country_mean
 from thermograph.plans.modeling import (
     model_city_df,
@@ -86,6 +86,18 @@ def test_merge_is_order_independent_and_idempotent(spark):
     assert sorted(r.Country for r in ab.collect()) == ["X", "Y"]
 
 
+def test_new_readings_are_flagged_and_rows_that_stay_keep_their_flag(spark):
+    def months(*temperatures):
+        return [(D(1900, n, 1), t, 0.5, "C", "Y", "1N", "1E") for n, t in enumerate(temperatures, 1) if t is not None]
+
+    flags = {1: None, 2: 1, 3: None, 4: 1}
+    clean = spark.createDataFrame([(*row, flags[row[0].month]) for row in months(5.0, 5.0, 5.0, 5.0)], CLEAN_CITY_SCHEMA)
+    arrived = city(spark, months(6.0, 6.0, 5.0, 4.0, 3.0, 3.0))  # worse, worse, a copy, better, new, new
+    majors = city(spark, months(1.0, None, 1.0, None, 1.0))
+    out = {r.dt.month: (r.AverageTemperature, r.major_city) for r in with_new_readings(clean, arrived, majors).collect()}
+    assert out == {1: (5.0, None), 2: (5.0, 1), 3: (5.0, 1), 4: (4.0, None), 5: (3.0, 1), 6: (3.0, None)}
+
+
 def _indicator_row(spark, code, values):
     row = {c: None for c in INDICATOR_SCHEMA.fieldNames()}
     row.update({"countryName": "Aland", "countryCode": "ALD", "metric": "m", "metricCode": code})

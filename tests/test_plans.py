@@ -9,8 +9,8 @@ import pytest
 
 from thermograph.plans import aggregates, checks, climate, cross_subject, exploration, joins, subqueries
 from thermograph.plans.anomalies import complete_series, place_months
-from thermograph.plans.cleaning import clean_city_df
-from thermograph.schemas import CITY_SCHEMA
+from thermograph.plans.cleaning import clean_city_df, with_new_readings
+from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA
 from thermograph.sources.tables import RawTables
 
 MODULES = (exploration, joins, aggregates, subqueries, cross_subject, climate, checks)
@@ -47,8 +47,8 @@ def test_cutoff_and_null_test_reach_the_scan(spark, sf0001):
 def test_city_rows_cross_the_network_once(spark, sf0001):
     raw = RawTables(spark, sf0001)
     plan = clean_city_df(raw.city_temps, raw.major_city_temps)._jdf.queryExecution().executedPlan().toString()
-    city_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(dt" in line and "City" in line]
-    # One exchange of the city rows on (dt, City); the major-city keys either share it or are broadcast.
+    city_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(City" in line and "dt" in line]
+    # One exchange of the city rows on (City, dt); the major-city keys either share it or are broadcast.
     assert 1 <= len(city_exchanges) <= 2
 
 
@@ -56,8 +56,8 @@ def test_city_cleaning_combines_map_side_before_the_exchange(spark, sf0001):
     raw = RawTables(spark, sf0001)
     plan = _plan(clean_city_df(raw.city_temps, raw.major_city_temps))
     lines = plan.splitlines()
-    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(dt" in line)
-    # The partial aggregate sits below (after, in the printed tree) the exchange on (dt, City).
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(City" in line)
+    # The partial aggregate sits below (after, in the printed tree) the exchange on (City, dt).
     assert any("partial_min" in line for line in lines[exchange:])
 
 
@@ -83,6 +83,11 @@ def _moves(df) -> int:
     return sum("Exchange hashpartitioning" in line for line in _plan(df).splitlines())
 
 
+def test_new_readings_meet_the_clean_table_in_one_move(spark, sf0001, large_joins):
+    raw = RawTables(spark, sf0001)
+    assert _moves(with_new_readings(spark.createDataFrame([], CLEAN_CITY_SCHEMA), raw.city_temps, raw.major_city_temps)) == 2
+
+
 def test_completed_series_moves_readings_once_for_all_uses(spark, sf0001):
     raw = RawTables(spark, sf0001)
     assert "REPARTITION_BY_COL" not in _plan(complete_series(raw.city_temps, raw.country_temps))
