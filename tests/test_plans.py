@@ -10,6 +10,7 @@ import pytest
 from thermograph.plans import aggregates, checks, climate, cross_subject, exploration, joins, subqueries
 from thermograph.plans.anomalies import complete_series, place_months
 from thermograph.plans.cleaning import clean_city_df, with_new_readings
+from thermograph.plans.modeling import model_city_df
 from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA
 from thermograph.sources.tables import RawTables
 
@@ -83,6 +84,11 @@ def _moves(df) -> int:
     return sum("Exchange hashpartitioning" in line for line in _plan(df).splitlines())
 
 
+def test_modeled_city_readings_and_major_keys_move_once_each(spark, sf0001, large_joins):
+    raw = RawTables(spark, sf0001)
+    assert _moves(model_city_df(raw.city_temps, raw.major_city_temps)) == 2
+
+
 def test_new_readings_meet_the_clean_table_in_one_move(spark, sf0001, large_joins):
     raw = RawTables(spark, sf0001)
     assert _moves(with_new_readings(spark.createDataFrame([], CLEAN_CITY_SCHEMA), raw.city_temps, raw.major_city_temps)) == 2
