@@ -94,6 +94,12 @@ def test_new_readings_meet_the_clean_table_in_one_move(spark, sf0001, large_join
     assert _moves(with_new_readings(spark.createDataFrame([], CLEAN_CITY_SCHEMA), raw.city_temps, raw.major_city_temps)) == 2
 
 
+def test_city_and_country_means_are_taken_before_they_meet(spark, sf0001, large_joins):
+    # City readings move by key and for the join, country readings for their repeats, their means and, if need be, the join.
+    plan = _plan(aggregates.coldest_city_country_avg(spark, sf0001))
+    assert [line for line in plan.splitlines() if "Exchange hashpartitioning(City" in line and "Country" in line] == []
+
+
 def test_completed_series_moves_readings_once_for_all_uses(spark, sf0001):
     raw = RawTables(spark, sf0001)
     assert "REPARTITION_BY_COL" not in _plan(complete_series(raw.city_temps, raw.country_temps))

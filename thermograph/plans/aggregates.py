@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.functions.columns import as_date
-from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
+from thermograph.plans.cleaning import best_city_rows, clean_city_df, clean_country_df, clean_state_df
 from thermograph.plans.modeling import model_country_df, model_global_month_df, model_state_df
 from thermograph.schemas import DEFAULT_CUTOFF, TEMP, UNCERTAINTY
 from thermograph.sources.tables import RawTables
@@ -51,15 +51,17 @@ def state_country_avg(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> Da
 def coldest_city_country_avg(
     spark: SparkSession, folder: str, k: int = TOP_ROWS, cutoff: _dt.date | str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Per (city, country, month): mean clean city and country temperatures; the ``k`` coldest."""
+    """Per (city, country, month): mean clean city and country temperatures; the ``k`` coldest.
+
+    Both sides are averaged before they meet. The clean city rows lie by city and month already, so only the join moves
+    them. The major flag plays no part.
+    """
     raw = RawTables(spark, folder)
-    l = clean_city_df(raw.city_temps, raw.major_city_temps, cutoff).alias("l")
-    r = clean_country_df(raw.country_temps, cutoff).alias("r")
+    city = best_city_rows(raw.city_temps, cutoff).groupBy("City", "dt", "Country").agg(F.avg(TEMP).alias("CityTemp"))
+    country = clean_country_df(raw.country_temps, cutoff).groupBy("Country", "dt").agg(F.avg(TEMP).alias("CountryTemp"))
     return (
-        l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
-        .groupBy(F.col("l.City").alias("City"), F.col("r.Country").alias("Country"), F.col("l.dt").alias("RecordingDate"))
-        .agg(F.avg(f"l.{TEMP}").alias("CityTemp"), F.avg(f"r.{TEMP}").alias("CountryTemp"))
-        .select("City", "CityTemp", "CountryTemp", "Country", "RecordingDate")
+        city.join(country, ["Country", "dt"])
+        .select("City", "CityTemp", "CountryTemp", "Country", F.col("dt").alias("RecordingDate"))
         .orderBy("CityTemp", "RecordingDate", "City", "Country")
         .limit(k)
     )
