@@ -11,6 +11,7 @@ from thermograph.plans import aggregates, checks, climate, cross_subject, explor
 from thermograph.plans.anomalies import complete_series, place_months
 from thermograph.plans.cleaning import clean_city_df, with_new_readings
 from thermograph.plans.modeling import model_city_df
+from thermograph.plans.reconciliation import best_temperatures
 from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA
 from thermograph.sources.tables import RawTables
 
@@ -62,7 +63,7 @@ def test_city_cleaning_combines_map_side_before_the_exchange(spark, sf0001):
     assert any("partial_min" in line for line in lines[exchange:])
 
 
-@pytest.mark.parametrize("step,by", [(place_months, "City")])
+@pytest.mark.parametrize("step,by", [(place_months, "City"), (best_temperatures, "City")])
 def test_readings_move_once(spark, step, by):
     values = {"dt": dt.date(2000, 1, 1), "AverageTemperature": 1.0, "AverageTemperatureUncertainty": 0.5, "City": "A", "Country": "B", "Latitude": "1N", "Longitude": "1E"}
     plan = _plan(step(spark.createDataFrame([values], CITY_SCHEMA)))

@@ -24,7 +24,8 @@ def best_temperatures(readings: DataFrame) -> DataFrame:
     weight = F.when(usable, 1 / (F.col(UNCERTAINTY) * F.col(UNCERTAINTY)))
     reach = F.when(usable, F.col(UNCERTAINTY)).otherwise(0.0)
     pair = F.struct(F.col(TEMP).alias("t"), reach.alias("u"))
-    grouped = readings.distinct().groupBy("dt", *PLACE).agg(
+    # One move by place serves both the removal of copies and the months.
+    grouped = readings.repartition(*PLACE).distinct().groupBy(*PLACE, "dt").agg(
         F.coalesce(F.sum(F.col(TEMP) * weight) / F.sum(weight), F.avg(TEMP)).alias("temperature"),
         F.count(F.lit(1)).alias("readings"),
         (F.max(TEMP) - F.min(TEMP)).alias("spread"),
