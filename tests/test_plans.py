@@ -95,6 +95,10 @@ def test_new_readings_meet_the_clean_table_in_one_move(spark, sf0001, large_join
     assert _moves(with_new_readings(spark.createDataFrame([], CLEAN_CITY_SCHEMA), raw.city_temps, raw.major_city_temps)) == 2
 
 
+def test_key_collisions_move_readings_once(spark, sf0001):
+    assert _moves(climate.city_key_collisions(spark, sf0001)) == 1
+
+
 def test_city_and_country_means_are_taken_before_they_meet(spark, sf0001, large_joins):
     # City readings move by key and for the join, country readings for their repeats, their means and, if need be, the join.
     plan = _plan(aggregates.coldest_city_country_avg(spark, sf0001))

@@ -68,10 +68,10 @@ def approx_country_temp_quantiles(
 def city_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Modeled city keys (dt, City) held by two or more distinct rows, with their number of countries.
 
-    ``countries`` of 1 means corrections of one place; more means namesakes in other countries.
+    ``countries`` of 1 means corrections of one place; more means namesakes in other countries. The readings move once, by key.
     """
     raw = RawTables(spark, folder)
-    city = city_readings_df(raw.city_temps)
+    city = city_readings_df(raw.city_temps.repartition("City", "dt"))
     per_country = city.groupBy("dt", "City", "Country").agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_country.groupBy("dt", "City")
