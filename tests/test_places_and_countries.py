@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from thermograph.functions.columns import correlation
 from thermograph.plans.cleaning import clean_country_job
 from thermograph.plans.countries import matched_names
+from thermograph.plans.neighbours import areas, far_from_neighbours, nearest_places
 from thermograph.schemas import COUNTRY_SCHEMA
 from thermograph.sources.warehouse import Warehouse
 
@@ -42,3 +45,23 @@ def test_cleaning_countries_again_replaces_the_table(spark, tmp_path):
     assert clean_country_job(temps, warehouse).count() == 2
     again = clean_country_job(temps, warehouse, "1850-01-01")
     assert again.columns == COUNTRY_SCHEMA.names and [r.dt.year for r in again.collect()] == [1900]
+
+
+def test_readings_go_once_to_places_that_share_them(spark):
+    names = "City string, Country string, Latitude string, Longitude string"
+    rows = [(f"C{i}", "A", f"{1 + i // 10}.50N", f"{1 + i % 10}.50E", 1.5 + i // 10, 1.5 + i % 10) for i in range(100)]
+    places = spark.createDataFrame(rows, f"{names}, lat double, lon double").withColumn("id", F.monotonically_increasing_id()).localCheckpoint()
+    found = areas(places, nearest_places(places.drop("id"), 10, 1000)).collect()
+    assert len(found) == 100 and {len(r.around) for r in found} == {10}
+    # A hundred places lie together and have a thousand neighbours in all, which are the same hundred places.
+    assert len({(r.area, place) for r in found for place in [r.id, *r.around]}) == 100
+
+
+def test_months_far_from_the_neighbours_median(spark):
+    names = "City string, Country string, Latitude string, Longitude string"
+    month, other = dt.date(2000, 1, 1), dt.date(2000, 2, 1)
+    places = [(c, "A", f"{i}.00N", "1.00E") for i, c in enumerate("abcde", 1)]
+    rows = [(month, *p, value) for p, value in zip(places, (9.0, 1.0, 2.0, 4.0, None))] + [(other, *p, value) for p, value in zip(places, (9.0, 1.0, 2.0))]
+    rows.append((dt.date(2000, 3, 1), *places[4], 1.0))
+    found = far_from_neighbours(spark.createDataFrame(rows, f"dt date, {names}, anomaly double"), spark.createDataFrame(places, names))
+    assert {(r.dt, r.City, r.anomaly, r.neighbours, r.nearby_anomaly) for r in found.collect()} == {(month, "a", 9.0, 3, 2.0)}
