@@ -12,7 +12,7 @@ from thermograph.plans.anomalies import complete_series, place_months
 from thermograph.plans.cleaning import clean_city_df, with_new_readings
 from thermograph.plans.modeling import model_city_df
 from thermograph.plans.reconciliation import best_temperatures
-from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA
+from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA, COUNTRY_SCHEMA
 from thermograph.sources.tables import RawTables
 
 MODULES = (exploration, joins, aggregates, subqueries, cross_subject, climate, checks)
@@ -108,3 +108,16 @@ def test_city_and_country_means_are_taken_before_they_meet(spark, sf0001, large_
 def test_completed_series_moves_readings_once_for_all_uses(spark, sf0001):
     raw = RawTables(spark, sf0001)
     assert "REPARTITION_BY_COL" not in _plan(complete_series(raw.city_temps, raw.country_temps))
+
+
+def test_hottest_readings_are_picked_before_they_move(spark, sf0001):
+    assert "GreaterThanOrEqual(AverageTemperature" in _plan(joins.hottest_cities(spark, sf0001))
+
+
+def test_hottest_pairs_are_found_among_cooler_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOTTEST_TRIED", 2)
+    month = dt.date(2000, 1, 1)
+    city = [(month, value, 0.1, f"C{value}", country, "1N", "1E") for value, country in ((9.0, "none"), (8.0, "none"), (7.0, "A"), (6.0, "A"), (5.0, "A"))]
+    spark.createDataFrame(city, CITY_SCHEMA).write.parquet(f"{tmp_path}/city_temps.parquet")
+    spark.createDataFrame([(month, 1.0, 0.1, "A")], COUNTRY_SCHEMA).write.parquet(f"{tmp_path}/country_temps.parquet")
+    assert [r.CityTemp for r in joins.hottest_cities(spark, str(tmp_path), 2).collect()] == [7.0, 6.0]

@@ -22,6 +22,8 @@ from thermograph.sources.tables import RawTables
 
 PREVIEW_ROWS = 12
 TOP_ROWS = 12
+# City readings among which the hottest pairs are looked for first.
+HOTTEST_TRIED = 1000
 
 
 def raw_state_country_by_date(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -167,22 +169,31 @@ def city_country_low_uncertainty(spark: SparkSession, folder: str, n: int = PREV
 
 
 def hottest_cities(spark: SparkSession, folder: str, k: int = TOP_ROWS) -> DataFrame:
-    """The ``k`` hottest modeled city readings that have their country's reading for that month."""
+    """The ``k`` hottest modeled city readings that have their country's reading for that month.
+
+    The hottest readings are tried first. Only if they give fewer than ``k`` pairs do all readings meet their countries'.
+    """
     raw = RawTables(spark, folder)
-    l = city_readings_df(raw.city_temps).alias("l")
-    r = model_country_df(raw.country_temps).alias("r")
-    return (
-        l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
-        .select(
-            F.col("l.City").alias("City"),
-            F.col(f"l.{TEMP}").alias("CityTemp"),
-            F.col(f"r.{TEMP}").alias("CountryTemp"),
-            F.col("r.Country").alias("Country"),
-            F.col("l.dt").alias("RecordingDate"),
+
+    def hottest(city_temps: DataFrame) -> DataFrame:
+        l = city_readings_df(city_temps).alias("l")
+        r = model_country_df(raw.country_temps).alias("r")
+        return (
+            l.join(r, (F.col("l.dt") == F.col("r.dt")) & (F.col("l.Country") == F.col("r.Country")))
+            .select(
+                F.col("l.City").alias("City"),
+                F.col(f"l.{TEMP}").alias("CityTemp"),
+                F.col(f"r.{TEMP}").alias("CountryTemp"),
+                F.col("r.Country").alias("Country"),
+                F.col("l.dt").alias("RecordingDate"),
+            )
+            .orderBy(F.col("CityTemp").desc(), "City", "Country", "RecordingDate", "CountryTemp")
+            .limit(k)
         )
-        .orderBy(F.col("CityTemp").desc(), "City", "Country", "RecordingDate", "CountryTemp")
-        .limit(k)
-    )
+
+    least = raw.city_temps.select(TEMP).orderBy(F.col(TEMP).desc_nulls_last()).limit(HOTTEST_TRIED).agg(F.min(TEMP)).first()[0]
+    tried = hottest(raw.city_temps.where(F.col(TEMP) >= F.lit(least)))  # all that are as hot, so none is missed
+    return tried if tried.count() == k else hottest(raw.city_temps)
 
 
 def city_country_uncertainty(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
