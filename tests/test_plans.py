@@ -121,3 +121,8 @@ def test_hottest_pairs_are_found_among_cooler_readings(spark, tmp_path, monkeypa
     spark.createDataFrame(city, CITY_SCHEMA).write.parquet(f"{tmp_path}/city_temps.parquet")
     spark.createDataFrame([(month, 1.0, 0.1, "A")], COUNTRY_SCHEMA).write.parquet(f"{tmp_path}/country_temps.parquet")
     assert [r.CityTemp for r in joins.hottest_cities(spark, str(tmp_path), 2).collect()] == [7.0, 6.0]
+
+
+def test_only_readings_of_major_cities_are_cleaned_for_their_means(spark, sf0001):
+    plan = _plan(aggregates.major_city_avg(spark, sf0001))
+    assert "LeftSemi" in plan[plan.index("partial_min") :]

@@ -86,9 +86,14 @@ def major_city_avg_all(city_clean: DataFrame) -> DataFrame:
 def major_city_avg(
     spark: SparkSession, folder: str, k: int = TOP_ROWS, cutoff: _dt.date | str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Major-city readings per (city, month), earliest first; publishes view v_Major_City_Temperature."""
+    """Major-city readings per (city, month), earliest first; publishes view v_Major_City_Temperature.
+
+    Only readings under the name of a major city can be flagged, so the others are left out before the cleaning.
+    """
     raw = RawTables(spark, folder)
-    everything = major_city_avg_all(clean_city_df(raw.city_temps, raw.major_city_temps, cutoff))
+    names = raw.major_city_temps.select("City").distinct()
+    readings = raw.city_temps.join(F.broadcast(names), "City", "left_semi")
+    everything = major_city_avg_all(clean_city_df(readings, raw.major_city_temps, cutoff))
     everything.createOrReplaceTempView("v_Major_City_Temperature")
     return everything.limit(k)
 
