@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from thermograph.plans import clean_releases
 from thermograph.plans.clean_releases import SCHEMAS, Releases, clean_tables, release_clean_tables
 from thermograph.sources.tables import RawTables
 from thermograph.sources.warehouse import Warehouse
@@ -53,3 +54,10 @@ def test_an_unfinished_release_is_not_reported(spark, sf0001):
         for name, df in clean_tables(RawTables(spark, sf0001), cutoff).items():
             dates = [r.dt for r in df.select("dt").collect()]
             assert rows[release, name] == (len(dates), min(dates, default=None), max(dates, default=None), release == 1)
+
+
+def test_releases_share_one_cleaning(spark, sf0001, monkeypatch):
+    build, cleaned = clean_releases.clean_tables, []
+    monkeypatch.setattr(clean_releases, "clean_tables", lambda raw, cutoff: cleaned.append(str(cutoff)) or build(raw, cutoff))
+    clean_releases.release_clean_tables(spark, sf0001, ("1849-12-31", "1755-09-01"))
+    assert cleaned == ["1755-09-01"]

@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df
+from thermograph.functions.columns import as_date
+from thermograph.operators.cleaning import after_cutoff
+from thermograph.plans.cleaning import clean_city_df, clean_country_df, clean_state_df, written_once
 from thermograph.schemas import CLEAN_CITY_SCHEMA, COUNTRY_SCHEMA, STATE_SCHEMA
 from thermograph.session import fresh_folder, join_path, run_id
 from thermograph.sources.tables import RawTables
@@ -117,11 +119,16 @@ def release_clean_tables(
     """Publish a release per cutoff, write another one without publishing it, and go back to the first; report all.
 
     ``unfinished`` is the cutoff of a release whose run ends before the switch, so readers never meet it.
+
+    The readings are cleaned once, from the earliest cutoff on. A later cutoff drops whole months and changes no other.
     """
     raw = RawTables(spark, folder)
     releases = Releases(warehouse or Warehouse(spark, fresh_folder(spark, "release_clean_tables")))
+    earliest = min(map(as_date, [*cutoffs, unfinished]))
+    clean = {name: written_once(df, name) for name, df in clean_tables(raw, earliest).items()}
+    after = lambda cutoff: {name: after_cutoff(df, cutoff) for name, df in clean.items()}
     for number, cutoff in enumerate(cutoffs, 1):
-        releases.publish(number, releases.build(clean_tables(raw, cutoff)))
-    releases.build(clean_tables(raw, unfinished))
+        releases.publish(number, releases.build(after(cutoff)))
+    releases.build(after(unfinished))
     releases.go_back(1)
     return releases.report()
