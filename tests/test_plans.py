@@ -59,8 +59,10 @@ def test_city_cleaning_combines_map_side_before_the_exchange(spark, sf0001):
     plan = _plan(clean_city_df(raw.city_temps, raw.major_city_temps))
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(City" in line)
-    # The partial aggregate sits below (after, in the printed tree) the exchange on (City, dt).
-    assert any("partial_min" in line for line in lines[exchange:])
+    # Both halves of the aggregate sit above (before, in the printed tree) the exchange on (City, dt): a scan task would have
+    # to sort all of its readings to combine them, and spills when the input's files are large.
+    assert any("partial_min" in line for line in lines[:exchange])
+    assert not any("partial_min" in line or "Sort" in line for line in lines[exchange:])
 
 
 @pytest.mark.parametrize("step,by", [(place_months, "City"), (best_temperatures, "City")])

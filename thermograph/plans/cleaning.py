@@ -48,9 +48,12 @@ def best_city_rows(city_rows: DataFrame, cutoff: _dt.date | str = DEFAULT_CUTOFF
 
     The flag is a function of (dt, City) alone, so it cannot change which row of a key comes first
     and is attached after the reduction (see :func:`clean_city_df`).
+
+    The readings move before they are compared. Nearly all keys differ, so comparing them first would only sort every
+    reading once more, in tasks as large as the input's files make them.
     """
     rows = after_cutoff(city_rows.where(F.col(TEMP).isNotNull()), cutoff)
-    return first_per_key(rows.select(*CITY_COLUMNS), CITY_KEY, CITY_FIRST_ROW_ORDER[:-1])
+    return first_per_key(rows.select(*CITY_COLUMNS).repartition(*CITY_KEY), CITY_KEY, CITY_FIRST_ROW_ORDER[:-1])
 
 
 def clean_city_df(
@@ -58,9 +61,8 @@ def clean_city_df(
 ) -> DataFrame:
     """The clean city table: modeled city rows after ``cutoff``, one whole row per (dt, City).
 
-    Plan: filtered scan (cutoff and NULL test pushed into Parquet), map-side partial ``min``,
-    one exchange on (City, dt), final ``min``, then the major flag joined on the same keys
-    (only the small major-city key set moves).
+    Plan: filtered scan (cutoff and NULL test pushed into Parquet), one exchange on (City, dt), ``min``,
+    then the major flag joined on the same keys (only the small major-city key set moves).
     """
     return flag_major(best_city_rows(city_temps, cutoff), major_city_temps)
 
