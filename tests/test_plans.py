@@ -9,7 +9,7 @@ import pytest
 
 from thermograph.plans import aggregates, checks, climate, cross_subject, exploration, joins, subqueries
 from thermograph.plans.anomalies import complete_series, place_months
-from thermograph.plans.cleaning import clean_city_df, with_new_readings
+from thermograph.plans.cleaning import clean_city_by_year, clean_city_df, with_new_readings
 from thermograph.plans.modeling import model_city_df
 from thermograph.plans.reconciliation import best_temperatures
 from thermograph.schemas import CITY_SCHEMA, CLEAN_CITY_SCHEMA, COUNTRY_SCHEMA
@@ -128,3 +128,10 @@ def test_hottest_pairs_are_found_among_cooler_readings(spark, tmp_path, monkeypa
 def test_only_readings_of_major_cities_are_cleaned_for_their_means(spark, sf0001):
     plan = _plan(aggregates.major_city_avg(spark, sf0001))
     assert "LeftSemi" in plan[plan.index("partial_min") :]
+
+
+def test_cities_cleaned_for_their_table_move_once(spark, sf0001, large_joins):
+    raw = RawTables(spark, sf0001)
+    by_year = clean_city_by_year(raw.city_temps, raw.major_city_temps)
+    assert _moves(by_year) == 1
+    assert sorted(map(str, by_year.drop("year").collect())) == sorted(map(str, clean_city_df(raw.city_temps, raw.major_city_temps).collect()))

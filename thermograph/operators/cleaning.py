@@ -26,9 +26,9 @@ def first_per_key(
     """One whole row per ``keys``: the row that comes first by ``order`` ascending, NULLs last.
 
     Columns outside ``keys`` and ``order`` act as final tie-breakers, so the choice never depends on
-    input order or partitioning. Implemented as ``min`` of an ordered struct, which Spark combines
-    map-side before the shuffle: a key holding a large share of the rows is reduced to one row per
-    input partition before it is exchanged, so a hot key does not overload one task.
+    input order or partitioning. Implemented as ``min`` of an ordered struct, taken after the rows have moved by key:
+    nearly all keys differ, so combining rows before they move would only sort them once more, in tasks as large as the
+    input's files make them. A key's rows are read one after the other, so many copies of a row fill no memory.
     Every output row is an input row unchanged, and running it twice gives the same rows.
     """
     keys = list(keys)
@@ -37,7 +37,7 @@ def first_per_key(
     if nullable is None:
         nullable = [f.name for f in df.schema.fields if f.nullable]
     best = ordered_struct(order, nullable=nullable, rest=rest)
-    return df.groupBy(*keys).agg(F.min(best).alias("__first")).select(
+    return df.repartition(*keys).groupBy(*keys).agg(F.min(best).alias("__first")).select(
         *[F.col(c) if c in keys else F.col(f"__first.{c}").alias(c) for c in columns]
     )
 

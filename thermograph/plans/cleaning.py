@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thermograph.functions.columns import ordered_struct
 from thermograph.operators.cleaning import after_cutoff, first_per_key, merge_first_per_key, unpivot_years
 from thermograph.plans.modeling import (
     CITY_COLUMNS,
@@ -48,12 +49,9 @@ def best_city_rows(city_rows: DataFrame, cutoff: _dt.date | str = DEFAULT_CUTOFF
 
     The flag is a function of (dt, City) alone, so it cannot change which row of a key comes first
     and is attached after the reduction (see :func:`clean_city_df`).
-
-    The readings move before they are compared. Nearly all keys differ, so comparing them first would only sort every
-    reading once more, in tasks as large as the input's files make them.
     """
     rows = after_cutoff(city_rows.where(F.col(TEMP).isNotNull()), cutoff)
-    return first_per_key(rows.select(*CITY_COLUMNS).repartition(*CITY_KEY), CITY_KEY, CITY_FIRST_ROW_ORDER[:-1])
+    return first_per_key(rows.select(*CITY_COLUMNS), CITY_KEY, CITY_FIRST_ROW_ORDER[:-1])
 
 
 def clean_city_df(
@@ -103,17 +101,51 @@ def keyed_records(df: DataFrame, keys: list[str]) -> DataFrame:
 # The clean city table is partitioned by calendar year, so that a merge of new readings rewrites
 # only the years it touches (dynamic partition overwrite) instead of the whole table.
 CITY_CLEAN_PARTITION = "year"
+# A record of two hundred years then has about a million readings in a year's slice.
+ROWS_PER_SLICE = 200_000_000
 
 
 def write_city_clean(warehouse: Warehouse, rows: DataFrame, table: str = "city_clean") -> str:
     """Replace the clean city table with ``rows`` (one per (dt, City)), partitioned by year."""
     typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_CITY_SCHEMA.fields])
+    return _store_city_clean(warehouse, rebalance_by_year(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt"))), table)
+
+
+def _store_city_clean(warehouse: Warehouse, laid_out: DataFrame, table: str) -> str:
     for merge in _waiting_merges(warehouse, table):  # the new contents supersede them
         _mark_applied(warehouse, table, merge)
-    laid_out = rebalance_by_year(typed.withColumn(CITY_CLEAN_PARTITION, F.year("dt")))
     return warehouse.replace_table_as(laid_out, CLEAN_NAMESPACE, table, [CITY_CLEAN_PARTITION])
 
 
+def clean_city_by_year(
+    city_temps: DataFrame, major_city_temps: DataFrame, cutoff: _dt.date | str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The rows of :func:`clean_city_df` with their year, laid out for the year-partitioned write.
+
+    Readings and major-city months move once, by year, and meet in the same groups. The years of a large table are
+    cut into slices by city, so that none is too large for a task.
+    """
+    slices = city_temps.count() // ROWS_PER_SLICE + 1
+    readings = after_cutoff(city_temps.where(F.col(TEMP).isNotNull()), cutoff).select(*CITY_COLUMNS, F.lit(None).cast("bigint").alias("major_city"))
+    majors = after_cutoff(major_city_temps.where(F.col("City").isNotNull()), cutoff).select(*CITY_KEY, F.lit(1).cast("bigint").alias("major_city"))
+    both = readings.unionByName(majors, allowMissingColumns=True).withColumns(
+        {CITY_CLEAN_PARTITION: F.year("dt"), "__slice": F.pmod(F.hash("City"), F.lit(slices))}
+    )
+    place = [CITY_CLEAN_PARTITION, "__slice"]
+    order = CITY_FIRST_ROW_ORDER[:-1]
+    first = F.min(F.when(F.col("major_city").isNull(), ordered_struct(order, nullable=order)))
+    chosen = both.repartition(*place).groupBy(*place, *CITY_KEY).agg(first.alias("__first"), F.max("major_city").alias("major_city"))
+    columns = [F.col(c) if c in CITY_KEY else F.col(f"__first.{c}").alias(c) for c in CITY_COLUMNS]
+    return chosen.where("__first IS NOT NULL").select(*columns, "major_city", CITY_CLEAN_PARTITION)
+
+
+def write_cleaned_city(
+    warehouse: Warehouse, city_temps: DataFrame, major_city_temps: DataFrame, cutoff: _dt.date | str = DEFAULT_CUTOFF, table: str = "city_clean"
+) -> str:
+    """Clean raw city readings and replace the clean city table with them."""
+    return _store_city_clean(warehouse, clean_city_by_year(city_temps, major_city_temps, cutoff), table)
+
+
 def rebalance_by_year(rows: DataFrame) -> DataFrame:
     """Lay rows out by year before a year-partitioned write (the ``rebalance`` hint).
 
@@ -237,10 +269,10 @@ def merge_city_clean(
         return
     stored = _stored_city_clean(warehouse, table)
     if stored is None:
-        merged = clean_city_df(city_rows, major_city_temps, cutoff)
-    else:
-        touched_years = stored.where(F.col(CITY_CLEAN_PARTITION).isin(years)).drop(CITY_CLEAN_PARTITION)
-        merged = with_new_readings(touched_years, city_rows, major_city_temps, cutoff)
+        write_cleaned_city(warehouse, city_rows, major_city_temps, cutoff, table)
+        return
+    touched_years = stored.where(F.col(CITY_CLEAN_PARTITION).isin(years)).drop(CITY_CLEAN_PARTITION)
+    merged = with_new_readings(touched_years, city_rows, major_city_temps, cutoff)
     files, folder = _merges(warehouse, table)
     merge = spark._jvm.org.apache.hadoop.fs.Path(folder, run_id())
     merged.withColumn(CITY_CLEAN_PARTITION, F.year("dt")).write.parquet(merge.toString())
@@ -260,12 +292,11 @@ def clean_city_job(
 ) -> DataFrame:
     """Clean the city readings, write ``table`` (replacing it) and dump the stages; return the table.
 
-    Without snapshots the table is computed straight from the raw readings (one exchange on
-    (City, dt)). With snapshots the modeled rows feed several outputs, so they are written once to
+    Without snapshots the table is computed straight from the raw readings (one exchange, by year). With snapshots the modeled rows feed several outputs, so they are written once to
     the shared working folder, and the output stage is dumped from the written table.
     """
     if not snapshots:
-        write_city_clean(warehouse, clean_city_df(city_temps, major_city_temps, cutoff), table)
+        write_cleaned_city(warehouse, city_temps, major_city_temps, cutoff, table)
         return read_city_clean(warehouse, table)
     modeled = written_once(model_city_df(city_temps, major_city_temps), table)
     filtered = after_cutoff(modeled, cutoff)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.plans.cleaning import CLEAN_NAMESPACE, clean_city_df, clean_country_df, subject_long_job, write_city_clean
+from thermograph.plans.cleaning import CLEAN_NAMESPACE, clean_country_df, subject_long_job, write_cleaned_city
 from thermograph.plans.modeling import MODELED_NAMESPACE, model_global_month_df, model_state_df
 from thermograph.schemas import COUNTRY_SCHEMA, DEATH_RATE_LABEL, DEFAULT_CUTOFF, MALE_SURVIVAL_LABEL, POPULATION_LABEL
 from thermograph.session import fresh_folder
@@ -59,8 +59,8 @@ def view_queries(modeled: str, clean: str, state: str, country: str) -> dict[str
             SELECT City, dt AS Date, avg(AverageTemperature) AS AvgTemp,
                    avg(AverageTemperatureUncertainty) AS AvgTempUncertainty
             FROM {clean}.city_clean
+            WHERE major_city = 1
             GROUP BY City, dt
-            HAVING min(major_city) = 1
         """,
         "v_Higher_Uncertainty_than_Texas": f"""
             SELECT s.dt AS Date, s.State, max(s.AverageTemperature) AS StateTemp, max(g.LandAverageTemperature) AS GlobalTemp
@@ -112,7 +112,7 @@ def publish_views(
     warehouse = warehouse or Warehouse(spark, fresh_folder(spark, "publish_views"))
     warehouse.replace_table_as(model_global_month_df(raw.global_temps), MODELED_NAMESPACE, "global_month")
     warehouse.replace_table_as(model_state_df(raw.state_temps), MODELED_NAMESPACE, "state")
-    write_city_clean(warehouse, clean_city_df(raw.city_temps, raw.major_city_temps, cutoff))
+    write_cleaned_city(warehouse, raw.city_temps, raw.major_city_temps, cutoff)
     country_clean = clean_country_df(raw.country_temps, cutoff)
     warehouse.write_typed_table(country_clean, CLEAN_NAMESPACE, "country_clean", COUNTRY_SCHEMA)
     for subject in ("health", "life", "population"):
